@@ -9,7 +9,6 @@ year so that a refresh touches only the partitions that changed.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from hospflow.functions.codes import age_band, age_years
 from hospflow.operators import cases, clean
@@ -19,39 +18,45 @@ from hospflow.sources import tables
 
 SILVER_PARTITIONS = ["UF", "ANO_CMPT"]
 
-# Typed admissions over the raw hospital rows, in DuckDB SQL: the reference
-# statement of what clean_admissions returns.  Dates need exactly eight
-# digits, integers a plain number (integer part kept), amounts a plain
-# decimal number with '.'.
-CLEAN_ADMISSIONS_SQL = r"""
-SELECT ANO_CMPT, MES_CMPT,
-       substr(regexp_extract(source_path, '[^/]*$'), 5, 2) AS UF,
-       N_AIH, CNES, MUNIC_MOV, MUNIC_RES, UF_RES,
-       CASE WHEN regexp_full_match(NASC, '[0-9]{8}')
-            THEN CAST(try_strptime(NASC, '%Y%m%d') AS DATE) END AS NASC,
-       SEXO, RACA_COR, CEP, COD_IDADE,
-       CASE WHEN regexp_full_match(trim(IDADE), '[+-]?[0-9]+([.][0-9]+)?')
-            THEN TRY_CAST(regexp_extract(trim(IDADE), '^[+-]?[0-9]+') AS INTEGER) END AS IDADE,
-       DIAG_PRINC,
-       CASE WHEN regexp_full_match(DT_INTER, '[0-9]{8}')
-            THEN CAST(try_strptime(DT_INTER, '%Y%m%d') AS DATE) END AS DT_INTER,
-       CASE WHEN regexp_full_match(DT_SAIDA, '[0-9]{8}')
-            THEN CAST(try_strptime(DT_SAIDA, '%Y%m%d') AS DATE) END AS DT_SAIDA,
-       CASE WHEN regexp_full_match(trim(DIAS_PERM), '[+-]?[0-9]+([.][0-9]+)?')
-            THEN TRY_CAST(regexp_extract(trim(DIAS_PERM), '^[+-]?[0-9]+') AS INTEGER) END AS DIAS_PERM,
-       CASE WHEN regexp_full_match(trim(QT_DIARIAS), '[+-]?[0-9]+([.][0-9]+)?')
-            THEN TRY_CAST(regexp_extract(trim(QT_DIARIAS), '^[+-]?[0-9]+') AS INTEGER) END AS QT_DIARIAS,
-       UTI_MES_TO, MORTE, CID_MORTE,
-       CASE WHEN regexp_full_match(trim(VAL_SH), '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)')
-            THEN TRY_CAST(trim(VAL_SH) AS FLOAT) END AS VAL_SH,
-       CASE WHEN regexp_full_match(trim(VAL_SP), '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)')
-            THEN TRY_CAST(trim(VAL_SP) AS FLOAT) END AS VAL_SP,
-       CASE WHEN regexp_full_match(trim(VAL_TOT), '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)')
-            THEN TRY_CAST(trim(VAL_TOT) AS FLOAT) END AS VAL_TOT,
-       CASE WHEN regexp_full_match(trim(US_TOT), '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)')
-            THEN TRY_CAST(trim(US_TOT) AS FLOAT) END AS US_TOT
-FROM hospital_admissions
-"""
+# The silver typing of one raw column, in DuckDB SQL: dates need exactly eight
+# digits of a real day, integers a plain number (integer part kept), amounts a
+# plain decimal number with '.'.
+DATE_SQL = "CASE WHEN regexp_full_match({c}, '[0-9]{{8}}') THEN CAST(try_strptime({c}, '%Y%m%d') AS DATE) END"
+INT_SQL = ("CASE WHEN regexp_full_match(trim({c}), '[+-]?[0-9]+([.][0-9]+)?') "
+           "THEN TRY_CAST(regexp_extract(trim({c}), '^[+-]?[0-9]+') AS INTEGER) END")
+FLOAT_SQL = ("CASE WHEN regexp_full_match(trim({c}), '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)') "
+             "THEN TRY_CAST(trim({c}) AS FLOAT) END")
+FILE_STATE_SQL = "substr(regexp_extract(source_path, '[^/]*$'), 5, 2)"
+
+
+def typed_sql(column: str) -> str:
+    if column in clean.DATE_COLUMNS:
+        return DATE_SQL.format(c=column)
+    if column in clean.INT_COLUMNS:
+        return INT_SQL.format(c=column)
+    return FLOAT_SQL.format(c=column)
+
+
+SILVER_COLUMNS = ("ANO_CMPT", "MES_CMPT", "UF", "N_AIH", "CNES", "MUNIC_MOV", "MUNIC_RES", "UF_RES",
+                  "NASC", "SEXO", "RACA_COR", "CEP", "COD_IDADE", "IDADE", "DIAG_PRINC", "DT_INTER",
+                  "DT_SAIDA", "DIAS_PERM", "QT_DIARIAS", "UTI_MES_TO", "MORTE", "CID_MORTE",
+                  "VAL_SH", "VAL_SP", "VAL_TOT", "US_TOT")
+
+
+def _clean_select(source: str) -> str:
+    cols = []
+    for c in SILVER_COLUMNS:
+        if c == "UF":
+            cols.append(f"{FILE_STATE_SQL} AS UF")
+        elif c in clean.TYPED_COLUMNS:
+            cols.append(f"{typed_sql(c)} AS {c}")
+        else:
+            cols.append(c)
+    return "SELECT " + ",\n       ".join(cols) + f"\nFROM {source}"
+
+
+# Typed admissions over the raw hospital rows: what clean_admissions returns.
+CLEAN_ADMISSIONS_SQL = _clean_select("hospital_admissions")
 
 
 def with_clean(body: str) -> str:
@@ -121,6 +126,12 @@ def _quality_sql() -> str:
 ADMISSION_QUALITY_REPORT_SQL = _quality_sql()
 
 
+QUARANTINE_SQL = "\nUNION ALL\n".join(
+    f"SELECT source_path, _c0, '{c}' AS column_name, {c} AS raw_value FROM hospital_admissions "
+    f"WHERE {c} IS NOT NULL AND trim({c}) <> '' AND ({typed_sql(c)}) IS NULL"
+    for c in clean.TYPED_COLUMNS)
+
+
 def quarantine_bad_admissions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every present raw value that fails typing, with its file and row index.
 
