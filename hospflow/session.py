@@ -2,7 +2,7 @@
 
 Jobs that write tables (bronze, silver, gold, ledgers, checkpoints) need a
 folder every executor can reach.  They read it from the session: the
-``hospflow.work.dir`` setting when present, else the cluster's
+``spark.hospflow.work.dir`` setting when present, else the cluster's
 ``spark.checkpoint.dir``.  Nothing here ever falls back to a machine-local
 temporary folder; callers that run locally (tests) set one of the two.
 """
@@ -13,7 +13,7 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-WORK_DIR_CONF = "hospflow.work.dir"
+WORK_DIR_CONF = "spark.hospflow.work.dir"
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 # Settings that matter at scale: adaptive execution re-plans joins and
@@ -59,7 +59,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
     configured = _conf(spark, CHECKPOINT_CONF)
     if not configured:
         raise RuntimeError(
-            "no shared folder configured: set spark.checkpoint.dir (or hospflow.work.dir) "
+            "no shared folder configured: set spark.checkpoint.dir (or spark.hospflow.work.dir) "
             "to a folder that every executor can reach")
     sc.setCheckpointDir(configured)
     return configured

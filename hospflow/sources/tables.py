@@ -46,3 +46,29 @@ def read_log(spark: SparkSession, folder: str) -> DataFrame:
 
 def change_log(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, CHANGE_LOG)
+
+
+# Columns of the landed hospital rows (besides the file they came from).
+HOSPITAL_COLUMNS = (
+    "_c0", "UF_ZI", "ANO_CMPT", "MES_CMPT", "UF", "N_AIH", "CNES", "MUNIC_MOV", "MUNIC_RES", "UF_RES",
+    "NASC", "SEXO", "RACA_COR", "CEP", "COD_IDADE", "IDADE", "DIAG_PRINC", "DT_INTER", "DT_SAIDA",
+    "DIAS_PERM", "QT_DIARIAS", "UTI_MES_TO", "MORTE", "CID_MORTE", "VAL_SH", "VAL_SP", "VAL_TOT", "US_TOT",
+)
+
+# The declared outpatient layout: 59 text columns, in this order.
+OUTPATIENT_COLUMNS = (
+    "Prop_0",
+    "AP_MVM", "AP_CONDIC", "AP_GESTAO", "AP_CODUNI", "AP_AUTORIZ", "AP_CMP", "AP_PRIPAL", "AP_VL_AP",
+    "AP_UFMUN", "AP_TPUPS",
+    "AP_TIPPRE", "AP_MN_IND", "AP_CNPJCPF", "AP_CNPJMNT", "AP_CNSPCN", "AP_COIDADE", "AP_NUIDADE",
+    "AP_SEXO", "AP_RACACOR", "AP_MUNPCN",
+    "AP_UFNACIO", "AP_CEPPCN", "AP_UFDIF", "AP_MNDIF", "AP_DTINIC", "AP_DTFIM", "AP_TPATEN", "AP_TPAPAC",
+    "AP_MOTSAI", "AP_OBITO",
+    "AP_ENCERR", "AP_PERMAN", "AP_ALTA", "AP_TRANSF", "AP_DTOCOR", "AP_CODEMI", "AP_CATEND", "AP_APACANT",
+    "AP_UNISOL", "AP_DTSOLIC",
+    "AP_DTAUT", "AP_CIDCAS", "AP_CIDPRI", "AP_CIDSEC", "AP_ETNIA",
+    "AB_IMC", "AB_PROCAIH", "AB_DTCIRUR", "AB_NUMAIH", "AB_PRCAIH2", "AB_PRCAIH3", "AB_NUMAIH2",
+    "AB_DTCIRG2", "AB_MESACOM", "AB_ANOACOM",
+    "AB_PONTBAR", "AB_TABBARR",
+    "AP_NATJUR",
+)

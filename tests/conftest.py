@@ -25,7 +25,7 @@ def spark():
     scratch = tempfile.mkdtemp(prefix="hospflow-tests-")
     session = build_session(master="local[8]", shuffle_partitions=8, extra={
         "spark.checkpoint.dir": f"{scratch}/checkpoints",
-        "hospflow.work.dir": f"{scratch}/work",
+        "spark.hospflow.work.dir": f"{scratch}/work",
         "spark.sql.warehouse.dir": f"{scratch}/warehouse",
         "spark.driver.memory": "8g",
     })
