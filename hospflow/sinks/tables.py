@@ -10,7 +10,7 @@ splitting a hot partition (a large state) across several tasks.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 DEFAULT_FORMAT = "parquet"
 
@@ -64,3 +64,23 @@ def register_table(df: DataFrame, name: str, path: str, partition_cols: list[str
     """Save ``df`` as a named external catalog table at ``path``, replacing it."""
     (_rebalanced(df, partition_cols).write.format(fmt).mode("overwrite")
      .option("path", path).partitionBy(*partition_cols).saveAsTable(name))
+
+
+# The declared delimited-text dialect: header row, comma, '"' quotes, '\' escapes,
+# spaces kept as they are; values with line breaks are quoted and read back whole.
+DELIMITED_OPTIONS = {
+    "header": "true", "sep": ",", "quote": '"', "escape": "\\",
+    "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+}
+
+
+def write_delimited(df: DataFrame, path: str) -> None:
+    """Replace the folder ``path`` with ``df`` as delimited text files in the declared dialect."""
+    df.write.mode("overwrite").options(**DELIMITED_OPTIONS).csv(path)
+
+
+def read_delimited(spark: SparkSession, path: str, columns: list[str] | tuple[str, ...]) -> DataFrame:
+    """Read delimited text in the declared dialect with an all-text schema of ``columns``."""
+    schema = StructType([StructField(c, StringType()) for c in columns])
+    return (spark.read.schema(schema).options(**DELIMITED_OPTIONS).option("multiLine", "true")
+            .option("mode", "FAILFAST").csv(path))
