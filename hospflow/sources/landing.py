@@ -98,3 +98,32 @@ def manifest(listing: DataFrame) -> DataFrame:
 def with_physical(files: DataFrame, lake: LandingLake) -> DataFrame:
     """Add the physical location of each logical path."""
     return files.withColumn("physical", F.concat(F.lit(lake.root.rstrip("/")), F.col("path")))
+
+
+def _stat_batches(root: str, feeds: dict):
+    import pyarrow.fs as pafs
+
+    def stat(batches):
+        for pdf in batches:
+            rows = []
+            for logical in pdf["path"]:
+                feed = next((f for f, folder in feeds.items() if logical.startswith(folder)), None)
+                if feed is None:
+                    continue
+                fs, local = _filesystem(root.rstrip("/") + logical)
+                info = fs.get_file_info(local)
+                if info.type != pafs.FileType.File:
+                    continue
+                rows.append((logical, feed, logical.rsplit("/", 1)[-1], info.size,
+                             pd.Timestamp(info.mtime) if info.mtime is not None else None))
+            yield pd.DataFrame(rows, columns=["path", "feed", "name", "length", "modified_at"])
+    return stat
+
+
+def stat_paths(lake: LandingLake, paths: DataFrame) -> DataFrame:
+    """Listing rows for the given logical paths that exist as files under a feed folder.
+
+    Used when notifications name the files: only those files are looked up,
+    by Spark tasks, instead of listing the whole lake.
+    """
+    return paths.select("path").distinct().mapInPandas(_stat_batches(lake.root, dict(lake.feeds)), LISTING_SCHEMA)
