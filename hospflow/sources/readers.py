@@ -2,10 +2,10 @@
 
 * csv: Latin-1 with a header row.  Each file may use its own separator and
   column order.  The first line of every file is fetched by Spark tasks (a
-  few bytes per file), the separator is scored from it with column
-  expressions, and files are grouped by (separator, header): one scan per
-  group, with the header as an all-text schema, so no type inference runs
-  and leading zeros survive.
+  few bytes per file) and the separator is scored from it with column
+  expressions.  Files are read with one scan per separator, all text and by
+  position (no type inference, leading zeros survive); each row then takes
+  its column names from its own file's header.
 * json: Latin-1 json lines, every primitive read as text.  A malformed line
   becomes a row without values.
 * parquet: the embedded schemas merged; files that cannot be read are
@@ -105,25 +105,42 @@ def _as_text(df: DataFrame, keep: list[str]) -> DataFrame:
     return df.select(*out)
 
 
-def read_csv_group(spark: SparkSession, lake: LandingLake, physical: list[str], sep: str,
-                   columns: list[str]) -> DataFrame:
-    """Files sharing one separator and header, every column as text."""
-    schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
+def _positional_scan(spark: SparkSession, lake: LandingLake, physical: list[str], sep: str,
+                     width: int) -> DataFrame:
+    """Files sharing one separator, header line skipped, values by position (``_values``)."""
+    schema = T.StructType([T.StructField(f"_p{i}", T.StringType()) for i in range(width)])
     df = (spark.read.schema(schema)
-          .option("header", True).option("sep", sep).option("encoding", LATIN1)
-          .option("quote", '"').option("escape", "\\").option("mode", "PERMISSIVE")
-          .option("ignoreCorruptFiles", True)
+          .option("header", True).option("enforceSchema", True).option("sep", sep)
+          .option("encoding", LATIN1).option("quote", '"').option("escape", "\\")
+          .option("mode", "PERMISSIVE").option("ignoreCorruptFiles", True)
           .csv(physical))
-    return df.select(_logical_source(lake).alias("source_path"), *columns)
+    return df.select(_logical_source(lake).alias("source_path"),
+                     F.array(*[F.col(f"_p{i}") for i in range(width)]).alias("_values"))
 
 
 def read_csv(spark: SparkSession, lake: LandingLake, files: DataFrame) -> DataFrame | None:
-    """All csv files (``path``, ``physical``) aligned by header name."""
+    """All csv files (``path``, ``physical``) aligned by header name.
+
+    One scan per separator, however many files and column orders: values are
+    read by position, and each row takes its names from its file's header
+    through a join on the file path.  Only file paths, the widest header per
+    separator and the distinct column names reach the driver.
+    """
     dialects = csv_dialects(files).join(files.select("path", "physical"), "path")
-    groups: dict[tuple, list[str]] = {}
-    for row in dialects.select("physical", "sep", "columns").collect():
-        groups.setdefault((row.sep, tuple(row.columns)), []).append(row.physical)
-    parts = [read_csv_group(spark, lake, paths, sep, list(cols)) for (sep, cols), paths in groups.items()]
+    per_sep = (dialects.groupBy("sep")
+               .agg(F.collect_list("physical").alias("physical"), F.max(F.size("columns")).alias("width"))
+               .collect())
+    names = [r.name for r in dialects.select(F.explode("columns").alias("name")).distinct().orderBy("name")
+             .collect()]
+    parts = []
+    for row in per_sep:
+        values = _positional_scan(spark, lake, list(row.physical), row.sep, row.width)
+        headers = dialects.where(F.col("sep") == row.sep).select(F.col("path").alias("source_path"), "columns")
+        rows = values.join(headers, "source_path")
+        position = {n: F.array_position(F.col("columns"), F.lit(n)) for n in names}
+        parts.append(rows.select("source_path", *[
+            F.when(position[n] > 0, F.element_at(F.col("_values"), position[n].cast("int"))).alias(n)
+            for n in names]))
     return _union(parts)
 
 
