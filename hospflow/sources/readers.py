@@ -28,6 +28,8 @@ LATIN1 = "ISO-8859-1"
 # Separators recognised in a header line, in tie-breaking order.
 SEPARATOR_CANDIDATES = [",", ";", "\t", "|"]
 CORRUPT = "_corrupt_record"
+# Largest per-file header table sent whole to every task (about 100,000 files).
+HEADER_BROADCAST_BYTES = 64 << 20
 
 
 def _first_line(uri: str, limit: int = 1 << 20) -> str | None:
@@ -123,24 +125,35 @@ def read_csv(spark: SparkSession, lake: LandingLake, files: DataFrame) -> DataFr
 
     One scan per separator, however many files and column orders: values are
     read by position, and each row takes its names from its file's header
-    through a join on the file path.  Only file paths, the widest header per
-    separator and the distinct column names reach the driver.
+    through a join on the file path.  The header table (one row per file) is
+    checkpointed, so first lines are fetched once, and broadcast when its
+    measured size is under ``HEADER_BROADCAST_BYTES``; beyond that the join
+    shuffles.  Only file paths, the widest header per separator and the
+    distinct column names reach the driver.
     """
-    dialects = csv_dialects(files).join(files.select("path", "physical"), "path")
+    dialects = (csv_dialects(files).join(files.select("path", "physical"), "path")
+                .withColumn("_bytes", F.length("path") + F.aggregate(
+                    "columns", F.lit(0), lambda acc, c: acc + F.length(c) + 8))
+                .checkpoint())
     per_sep = (dialects.groupBy("sep")
-               .agg(F.collect_list("physical").alias("physical"), F.max(F.size("columns")).alias("width"))
+               .agg(F.collect_list("physical").alias("physical"), F.max(F.size("columns")).alias("width"),
+                    F.sum("_bytes").alias("bytes"))
                .collect())
     names = [r.name for r in dialects.select(F.explode("columns").alias("name")).distinct().orderBy("name")
              .collect()]
     parts = []
     for row in per_sep:
         values = _positional_scan(spark, lake, list(row.physical), row.sep, row.width)
-        headers = dialects.where(F.col("sep") == row.sep).select(F.col("path").alias("source_path"), "columns")
+        # Per file, the 0-based position of every name in its header (-1 when absent),
+        # so each data row only indexes its value array.
+        headers = dialects.where(F.col("sep") == row.sep).select(
+            F.col("path").alias("source_path"),
+            *[(F.array_position("columns", n).cast("int") - 1).alias(f"_at{i}") for i, n in enumerate(names)])
+        if row.bytes <= HEADER_BROADCAST_BYTES:
+            headers = F.broadcast(headers)
         rows = values.join(headers, "source_path")
-        position = {n: F.array_position(F.col("columns"), F.lit(n)) for n in names}
-        parts.append(rows.select("source_path", *[
-            F.when(position[n] > 0, F.element_at(F.col("_values"), position[n].cast("int"))).alias(n)
-            for n in names]))
+        parts.append(rows.select("source_path", *[F.get(F.col("_values"), F.col(f"_at{i}")).alias(n)
+                                                  for i, n in enumerate(names)]))
     return _union(parts)
 
 
