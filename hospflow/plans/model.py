@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hospflow.operators import insights, model
+from hospflow.session import checkpoint_dir
 from hospflow.plans.silver import AGE_BAND_SQL, AGE_YEARS_SQL, INT_SQL, silver_from_raw, with_clean
 
 
@@ -18,6 +19,16 @@ def fact_from_raw(spark: SparkSession, sf_dir: str) -> DataFrame:
     return model.cancer_fact(silver_from_raw(spark, sf_dir))
 
 
+def reusable_fact(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The fact checkpointed to the shared folder, for jobs that read it several times.
+
+    The raw rows are scanned and typed once instead of once per dimension,
+    and the plans that follow start from the stored fact.
+    """
+    checkpoint_dir(spark)
+    return fact_from_raw(spark, sf_dir).checkpoint()
+
+
 # The cancer fact in DuckDB SQL, as the view ``fact`` after ``clean``.
 FACT_SQL = f"""
 fact AS (
@@ -99,7 +110,7 @@ DIM_LOCATION_SQL = with_fact(
 
 def star_enriched_fact(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The fact joined to its dimensions; one row per fact row."""
-    fact = fact_from_raw(spark, sf_dir)
+    fact = reusable_fact(spark, sf_dir)
     return model.star_enriched_fact(fact, model.dim_patient(fact), model.dim_date(fact),
                                     model.dim_hospital(fact), model.dim_location(fact))
 
@@ -121,7 +132,7 @@ FROM fact f LEFT JOIN p ON f.patient_id = p.patient_id LEFT JOIN h ON f.CNES = h
 
 def patient_locations(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each patient linked to the location dimension by municipality of residence."""
-    fact = fact_from_raw(spark, sf_dir)
+    fact = reusable_fact(spark, sf_dir)
     return model.patient_locations(model.dim_patient(fact), model.dim_location(fact))
 
 
