@@ -79,7 +79,14 @@ def table_shape(df: DataFrame) -> DataFrame:
     return df.agg(F.count(F.lit(1)).alias("rows")).withColumn("columns", F.lit(len(df.columns)))
 
 
-def partition_profile(df: DataFrame) -> DataFrame:
-    """Rows per execution partition, for the non-empty partitions."""
-    return (df.groupBy(F.spark_partition_id().alias("partition_id"))
-            .agg(F.count(F.lit(1)).alias("rows")))
+def partition_profile(df: DataFrame, folder_cols: list[str] | None = None) -> DataFrame:
+    """Rows per execution partition, for the non-empty partitions.
+
+    With ``folder_cols``, also the number of distinct values of those columns
+    in each partition: the files a partitioned write of that task creates.
+    """
+    aggs = [F.count(F.lit(1)).alias("rows")]
+    if folder_cols:
+        # A struct is never NULL, so rows with a NULL partition value count as their own folder.
+        aggs.append(F.count_distinct(F.struct(*[F.col(c) for c in folder_cols])).alias("folders"))
+    return df.groupBy(F.spark_partition_id().alias("partition_id")).agg(*aggs)

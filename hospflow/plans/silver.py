@@ -107,6 +107,17 @@ def table_shape(spark: SparkSession, sf_dir: str) -> DataFrame:
 TABLE_SHAPE_SQL = with_clean("SELECT count(*) AS rows, 26 AS columns FROM clean")
 
 
+def partition_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How a silver write spreads typed admissions over its tasks.
+
+    Per write task: the rows it receives after the writer's rebalance on state
+    and year, and the state-year folders it writes a file into.  A hot state
+    shows up as several tasks sharing its folder rather than one large task.
+    """
+    silver = silver_from_raw(spark, sf_dir)
+    return cases.partition_profile(sinks.rebalanced(silver, SILVER_PARTITIONS), SILVER_PARTITIONS)
+
+
 def admission_quality_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per typed column: raw values present, typed and failed."""
     return clean.quality_report(tables.hospital_admissions(spark, sf_dir))

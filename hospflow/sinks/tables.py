@@ -15,14 +15,15 @@ from pyspark.sql.types import StringType, StructField, StructType
 DEFAULT_FORMAT = "parquet"
 
 
-def _rebalanced(df: DataFrame, partition_cols: list[str]) -> DataFrame:
+def rebalanced(df: DataFrame, partition_cols: list[str]) -> DataFrame:
+    """The rows as a partitioned write lays them out across its tasks."""
     return df.hint("rebalance", *partition_cols) if partition_cols else df
 
 
 def append_partitioned(df: DataFrame, path: str, partition_cols: list[str],
                        fmt: str = DEFAULT_FORMAT) -> None:
     """Append rows to a partitioned table (new partitions are created)."""
-    (_rebalanced(df, partition_cols).write.format(fmt).mode("append")
+    (rebalanced(df, partition_cols).write.format(fmt).mode("append")
      .partitionBy(*partition_cols).save(path))
 
 
@@ -33,7 +34,7 @@ def replace_partitions(df: DataFrame, path: str, partition_cols: list[str],
     Dynamic partition overwrite is set on the writer, so the caller's session
     settings are left untouched.  A replayed write replaces itself.
     """
-    (_rebalanced(df, partition_cols).write.format(fmt).mode("overwrite")
+    (rebalanced(df, partition_cols).write.format(fmt).mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_cols).save(path))
 
@@ -42,7 +43,7 @@ def overwrite(df: DataFrame, path: str, partition_cols: list[str] | None = None,
               fmt: str = DEFAULT_FORMAT) -> None:
     """Replace a whole table."""
     cols = list(partition_cols or [])
-    (_rebalanced(df, cols).write.format(fmt).mode("overwrite")
+    (rebalanced(df, cols).write.format(fmt).mode("overwrite")
      .option("partitionOverwriteMode", "static").partitionBy(*cols).save(path))
 
 
@@ -62,7 +63,7 @@ def read_partitioned(spark: SparkSession, path: str, schema: StructType,
 def register_table(df: DataFrame, name: str, path: str, partition_cols: list[str],
                    fmt: str = DEFAULT_FORMAT) -> None:
     """Save ``df`` as a named external catalog table at ``path``, replacing it."""
-    (_rebalanced(df, partition_cols).write.format(fmt).mode("overwrite")
+    (rebalanced(df, partition_cols).write.format(fmt).mode("overwrite")
      .option("path", path).partitionBy(*partition_cols).saveAsTable(name))
 
 

@@ -71,3 +71,23 @@ def test_case_id_propagates_null(spark):
 def test_flagship_filter_reaches_scan(spark, sf_small):
     plan = case_jobs.case_totals_c76(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
     assert "StringContains(DIAG_PRINC,C76)" in plan
+
+
+def test_partition_profile_matches_task_contents(spark):
+    rows = [Row(k=k, v=i) for i, k in enumerate(["a"] * 7 + ["b"] * 2 + [None] * 3 + ["c"])]
+    df = spark.createDataFrame(rows).repartition(3, "k")
+    per_task = df.rdd.glom().map(lambda part: (len(part), len({r.k for r in part}))).collect()
+    expected = sorted(t for t in per_task if t[0] > 0)
+    got = sorted((r.rows, r.folders) for r in cases.partition_profile(df, ["k"]).collect())
+    assert got == expected
+
+
+@pytest.mark.parametrize("folder", ["sf_mid", "odd_dir"])
+def test_partition_profile_accounts_for_every_row(spark, request, folder):
+    path = request.getfixturevalue(folder)
+    profile = silver_jobs.partition_profile(spark, path).collect()
+    typed = silver_jobs.silver_from_raw(spark, path)
+    assert sum(r.rows for r in profile) == typed.count()
+    assert len({r.partition_id for r in profile}) == len(profile)
+    assert all(r.rows > 0 and r.folders > 0 for r in profile)
+    assert sum(r.folders for r in profile) >= typed.select("UF", "ANO_CMPT").distinct().count()
