@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from hospflow.operators import cases
-from hospflow.plans.silver import read_silver, silver_from_raw, with_clean, write_silver
+from hospflow.plans.silver import read_silver, silver_for_write, silver_from_raw, with_clean, write_silver
 from hospflow.session import work_dir
 from hospflow.sinks import tables as sinks
 
@@ -51,8 +51,8 @@ def gold_case_totals_c76(spark: SparkSession, sf_dir: str) -> DataFrame:
     reaches the scan, and one shuffle computes the totals.
     """
     root = work_dir(spark, "gold-case-totals")
-    silver = silver_from_raw(spark, sf_dir)
-    write_silver(silver, f"{root}/silver/SIH")
+    silver = silver_for_write(spark, sf_dir)
+    write_silver(silver, f"{root}/silver/SIH", laid_out=True)
     stored = read_silver(spark, f"{root}/silver/SIH", silver.schema)
     totals = cases.case_totals_for(stored)
     sinks.overwrite(totals, f"{root}/gold/case_totals_c76")

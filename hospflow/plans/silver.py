@@ -74,9 +74,24 @@ def clean_admissions(spark: SparkSession, sf_dir: str) -> DataFrame:
     return silver_from_raw(spark, sf_dir)
 
 
-def write_silver(silver: DataFrame, path: str) -> None:
-    """Replace the whole silver table, partitioned by state and year."""
-    sinks.overwrite(silver, path, SILVER_PARTITIONS)
+def silver_for_write(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Typed admissions laid out across tasks as the silver write stores them.
+
+    The rows are rebalanced on state and year first and typed after that
+    shuffle, so the typing runs in the balanced write tasks whatever the sizes
+    of the landed files; the write itself adds no second shuffle.
+    """
+    stamped = clean.stamp_file_state(tables.hospital_admissions(spark, sf_dir))
+    return clean.clean_admissions(sinks.rebalanced(stamped, SILVER_PARTITIONS))
+
+
+def write_silver(silver: DataFrame, path: str, laid_out: bool = False) -> None:
+    """Replace the whole silver table, partitioned by state and year.
+
+    ``laid_out`` says ``silver`` comes from ``silver_for_write`` and is
+    already rebalanced on the partition columns.
+    """
+    sinks.overwrite(silver, path, SILVER_PARTITIONS, rebalance=not laid_out)
 
 
 def read_silver(spark: SparkSession, path: str, schema) -> DataFrame:
@@ -85,9 +100,9 @@ def read_silver(spark: SparkSession, path: str, schema) -> DataFrame:
 
 def silver_full_rebuild(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Rebuild silver whole from every landed hospital row, then read it back."""
-    silver = silver_from_raw(spark, sf_dir)
+    silver = silver_for_write(spark, sf_dir)
     path = work_dir(spark, "silver") + "/SIH"
-    write_silver(silver, path)
+    write_silver(silver, path, laid_out=True)
     return read_silver(spark, path, silver.schema)
 
 
@@ -114,8 +129,7 @@ def partition_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
     and year, and the state-year folders it writes a file into.  A hot state
     shows up as several tasks sharing its folder rather than one large task.
     """
-    silver = silver_from_raw(spark, sf_dir)
-    return cases.partition_profile(sinks.rebalanced(silver, SILVER_PARTITIONS), SILVER_PARTITIONS)
+    return cases.partition_profile(silver_for_write(spark, sf_dir), SILVER_PARTITIONS)
 
 
 def admission_quality_report(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -179,7 +193,7 @@ AGE_BANDS_SQL = with_clean(
 def register_silver_table(spark: SparkSession, sf_dir: str,
                           table_name: str = "silver_admissions") -> DataFrame:
     """Save typed admissions as a named external table partitioned by state and year."""
-    silver = silver_from_raw(spark, sf_dir)
+    silver = silver_for_write(spark, sf_dir)
     path = work_dir(spark, "silver") + "/SIH_registered"
-    sinks.register_table(silver, table_name, path, SILVER_PARTITIONS)
+    sinks.register_table(silver, table_name, path, SILVER_PARTITIONS, rebalance=False)
     return spark.table(table_name).select(*silver.columns)

@@ -40,10 +40,10 @@ def replace_partitions(df: DataFrame, path: str, partition_cols: list[str],
 
 
 def overwrite(df: DataFrame, path: str, partition_cols: list[str] | None = None,
-              fmt: str = DEFAULT_FORMAT) -> None:
-    """Replace a whole table."""
+              fmt: str = DEFAULT_FORMAT, rebalance: bool = True) -> None:
+    """Replace a whole table; ``rebalance=False`` when ``df`` is already laid out by ``rebalanced``."""
     cols = list(partition_cols or [])
-    (rebalanced(df, cols).write.format(fmt).mode("overwrite")
+    ((rebalanced(df, cols) if rebalance else df).write.format(fmt).mode("overwrite")
      .option("partitionOverwriteMode", "static").partitionBy(*cols).save(path))
 
 
@@ -61,9 +61,9 @@ def read_partitioned(spark: SparkSession, path: str, schema: StructType,
 
 
 def register_table(df: DataFrame, name: str, path: str, partition_cols: list[str],
-                   fmt: str = DEFAULT_FORMAT) -> None:
+                   fmt: str = DEFAULT_FORMAT, rebalance: bool = True) -> None:
     """Save ``df`` as a named external catalog table at ``path``, replacing it."""
-    (rebalanced(df, partition_cols).write.format(fmt).mode("overwrite")
+    ((rebalanced(df, partition_cols) if rebalance else df).write.format(fmt).mode("overwrite")
      .option("path", path).partitionBy(*partition_cols).saveAsTable(name))
 
 
