@@ -8,8 +8,8 @@ tokens that two different sets share can do so, and most documents have too few
    rarest first, by hash, and by falling hash. Sets that share a rare prefix token are candidates, and they are dropped
    unless their prefixes in the other two orders meet as well.
 3. Within a prefix token's bucket every set is first compared with one hub, the set with the fewest tokens of its own.
-   What links to the same hub needs no further comparison. The other pairs of a bucket are then compared as far as the
-   numbers of own tokens leave them a chance, so a large group of near copies never yields all its pairs.
+   Sets that hubs connect need no further comparison. The other pairs of a bucket are then compared as far as the
+   tokens before the common one leave them a chance, so a large group of near copies never yields all its pairs.
 
 Sets are named by a 64-bit fingerprint, so exact copies are one set from the start.
 """
@@ -114,9 +114,14 @@ def _compare(pairs: DataFrame, profiles: DataFrame, percent: int) -> DataFrame:
 
 
 def _possible(percent: int) -> Column:
-    """Whether sizes and own tokens of a pair leave room for a link: the overlap is at most what neither set has alone."""
-    common = F.least(F.col("n_a") - F.col("own_a"), F.col("n_b") - F.col("own_b"))
-    return (common * (100 + percent) >= (F.col("n_a") + F.col("n_b")) * percent) & (common * (100 - percent) >= (F.col("own_a") + F.col("own_b")) * percent)
+    """Whether a pair can link if the bucket's token is the first that both have.
+
+    Then nothing before it is common. For a later common token this holds less often, so a pair that can link comes up in
+    its first bucket and rarely in more.
+    """
+    common = F.least(F.col("n_a") - F.col("before_a"), F.col("n_b") - F.col("before_b"))
+    apart = F.col("before_a") + F.col("before_b")
+    return (common * (100 + percent) >= (F.col("n_a") + F.col("n_b")) * percent) & (common * (100 - percent) >= apart * percent)
 
 
 def _links(docs: DataFrame, sets: DataFrame, width: int, percent: int) -> DataFrame:
@@ -149,26 +154,38 @@ def _links(docs: DataFrame, sets: DataFrame, width: int, percent: int) -> DataFr
         .select("set", "n", "own", "prefix", F.slice("rare.token", F.lit(1), F.col("prefix")).alias("first"), F.sort_array("rare.token").alias("tokens")),
         "token-profiles")
 
-    buckets = profiles.select("set", "n", "own", F.explode("first").alias("token"))
-    hubs = buckets.groupBy("token").agg(F.min(F.struct("own", "set", "n")).alias("hub"), F.count("*").alias("size")).where("size > 1")
-    beside = buckets.join(hubs, "token").select("token", F.col("set").alias("a"), F.col("n").alias("n_a"), F.col("own").alias("own_a"), F.col("hub.set").alias("b"), F.col("hub.n").alias("n_b"), F.col("hub.own").alias("own_b"), "size")
+    buckets = profiles.select("set", "n", "own", F.posexplode("first").alias("place", "token")).withColumn("before", F.col("own") + F.col("place"))
+    hubs = buckets.groupBy("token").agg(F.min(F.struct("own", "set", "n", "before")).alias("hub"), F.count("*").alias("size")).where("size > 1")
+    beside = buckets.join(hubs, "token").select(
+        "token", "size", F.col("set").alias("a"), F.col("n").alias("n_a"), F.col("before").alias("before_a"),
+        F.col("hub.set").alias("b"), F.col("hub.n").alias("n_b"), F.col("hub.before").alias("before_b"))
     tried = stored(beside.where("a != b").where(_possible(percent)).select("a", "b").distinct(), "hub-pairs")
     linked = stored(_compare(tried, profiles, percent), "hub-links")
 
-    # What is left: pairs of one bucket that no common hub connects. The first of a pair isn't with its bucket's hub.
-    groups = linked.groupBy("a").agg(F.min("b").alias("group"))
-    own_group = F.coalesce("group", "a")
-    named = beside.join(groups, "a", "left").withColumn("group", own_group).where("size > 2")
-    apart = named.where("group != b and a != b")
-    room = F.floor((F.col("n_a") - F.col("own_a")) * (100 - percent) / percent) - F.col("own_a")
-    levels = F.explode(F.sequence(F.lit(0), _level(F.greatest(room, F.lit(0)))))
-    others = named.select("token", F.col("a").alias("other"), F.col("n_a").alias("n_b"), F.col("own_a").alias("own_b"), F.col("group").alias("other_group"), _level(F.col("own_a")).alias("level"))
-    more = (
-        apart.where(room >= 0).select("token", "a", "n_a", "own_a", "group", levels.alias("level")).join(others, ["token", "level"])
-        .where("a != other and group != other_group").where(_possible(percent))
-        .select(F.greatest("a", "other").alias("a"), F.least("a", "other").alias("b")).distinct())
+    groups = stored(connected_components(linked), "hub-groups")
+    more = _pairs_between_groups(beside, groups, percent)
     both_ways = tried.unionByName(tried.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    return linked.unionByName(_compare(more.join(both_ways, ["a", "b"], "left_anti"), profiles, percent))
+    links = _compare(more.join(both_ways, ["a", "b"], "left_anti"), profiles, percent)
+    return groups.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(links)
+
+
+def _pairs_between_groups(beside: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """Pairs that share a bucket, may link, and belong to different groups so far.
+
+    One of such a pair is in another group than its bucket's hub. It meets the others of the bucket by how many tokens
+    they have before the common one, in powers of two, so that only those with few enough are read.
+    """
+    of = groups.withColumnRenamed("root", "group")
+    named = (
+        beside.where("size > 2").join(of.withColumnRenamed("node", "a"), "a", "left")
+        .join(of.select(F.col("node").alias("b"), F.col("group").alias("hub_group")), "b", "left")
+        .withColumn("group", F.coalesce("group", "a")).withColumn("hub_group", F.coalesce("hub_group", "b")))
+    room = F.floor((F.col("n_a") - F.col("before_a")) * (100 - percent) / percent) - F.col("before_a")
+    apart = named.where("group != hub_group").where(room >= 0).select("token", "a", "n_a", "before_a", "group", F.explode(F.sequence(F.lit(0), _level(F.greatest(room, F.lit(0))))).alias("level"))
+    others = named.select("token", F.col("a").alias("other"), F.col("n_a").alias("n_b"), F.col("before_a").alias("before_b"), F.col("group").alias("other_group"), _level(F.col("before_a")).alias("level"))
+    return (
+        apart.join(others, ["token", "level"]).where("group != other_group").where(_possible(percent))
+        .select(F.greatest("a", "other").alias("a"), F.least("a", "other").alias("b")).distinct())
 
 
 def _floor_share(column: str, percent: int) -> Column:
