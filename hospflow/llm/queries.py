@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hospflow.llm import contamination, language_model, line_dedup, near_duplicates
+from hospflow.llm import contamination, language_model, line_dedup, near_duplicates, toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -46,3 +46,11 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates_by_shingles(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share four fifths of their five-word runs or more, directly or through others."""
     return near_duplicates.near_duplicate_groups(_table(spark, folder, "documents"), width=5, percent=80)
+
+
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A toxicity score for every document, learned from three quarters of the labels, and the sentences behind it."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    labels = _table(spark, folder, "labels").where(~_fold(4))
+    scored = toxicity.score(docs, toxicity.train(docs, labels))
+    return scored.select("doc_id", _fold(4).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"), "sentences")
