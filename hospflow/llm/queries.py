@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hospflow.llm import contamination, language_model, line_dedup, near_duplicates, toxicity
+from hospflow.llm import contamination, language_model, line_dedup, near_duplicates, quality, toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -54,3 +54,10 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     labels = _table(spark, folder, "labels").where(~_fold(4))
     scored = toxicity.score(docs, toxicity.train(docs, labels))
     return scored.select("doc_id", _fold(4).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"), "sentences")
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Text statistics of every document, and whether it stays within what its language and source usually show."""
+    rows = quality.describe(_table(spark, folder, "documents"), "doc_id", "lang", "source")
+    judged = quality.judge(rows, quality.fit_peers(rows))
+    return judged.select("doc_id", "statistics.n_words", "statistics.word_chars", "statistics.n_symbols", "statistics.n_dup_lines", "statistics.n_repeat_words", "base_failed", "kept", "distance")
