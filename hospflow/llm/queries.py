@@ -8,7 +8,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hospflow.llm import contamination, language_model, line_dedup, near_duplicates, quality, toxicity
+from hospflow.llm import contamination, language_model, line_dedup, mixing, near_duplicates, quality, toxicity
+
+from hospflow.llm.expressions import word_count
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -61,3 +63,10 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     rows = quality.describe(_table(spark, folder, "documents"), "doc_id", "lang", "source")
     judged = quality.judge(rows, quality.fit_peers(rows))
     return judged.select("doc_id", "statistics.n_words", "statistics.word_chars", "statistics.n_symbols", "statistics.n_dup_lines", "statistics.n_repeat_words", "base_failed", "kept", "distance")
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document a mix of all sources with weights 1, 2, 3 in turn takes."""
+    docs = _table(spark, folder, "documents")
+    plan = mixing.plan_copies(docs.select(F.col("doc_id").alias("item"), "source", word_count(F.col("text")).alias("size")))
+    return plan.select(F.col("item").alias("doc_id"), "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "copies")
