@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hospflow.llm import contamination, language_model, line_dedup, mixing, near_duplicates, quality, toxicity
+from hospflow.llm import contamination, language_model, licenses, line_dedup, mixing, near_duplicates, quality, toxicity
 
 from hospflow.llm.expressions import word_count
 
@@ -70,3 +70,8 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents")
     plan = mixing.plan_copies(docs.select(F.col("doc_id").alias("item"), "source", word_count(F.col("text")).alias("size")))
     return plan.select(F.col("item").alias("doc_id"), "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "copies")
+
+
+def license_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """The licences that each document states or quotes."""
+    return licenses.find_licenses(_table(spark, folder, "documents").select("doc_id", "text")).drop("text")
