@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hospflow.llm import contamination, language_model, licenses, line_dedup, mixing, near_duplicates, quality, toxicity
+from hospflow.llm import contamination, language_model, licenses, line_dedup, mixing, near_duplicates, personal_data, quality, toxicity
 
 from hospflow.llm.expressions import word_count
 
@@ -75,3 +75,18 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def license_scan(spark: SparkSession, folder: str) -> DataFrame:
     """The licences that each document states or quotes."""
     return licenses.find_licenses(_table(spark, folder, "documents").select("doc_id", "text")).drop("text")
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document holds addresses, card and phone numbers or credentials."""
+    found = personal_data.find_personal_data(_table(spark, folder, "documents"))
+    kinds = personal_data.KINDS[:4]
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda one: F.concat_ws(":", one["kind"], one["start"], one["end"])), ",")
+
+    def number(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda one: one["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    fixed = F.filter("spans", lambda one: one["kind"].isin(*kinds))
+    return found.select("doc_id", *map(number, kinds), F.sha2(listed(fixed), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
