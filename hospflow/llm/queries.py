@@ -8,9 +8,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hospflow.llm import contamination, language_model, licenses, line_dedup, mixing, near_duplicates, personal_data, quality, toxicity
+from hospflow.llm import contamination, language_model, licenses, line_dedup, mixing, near_duplicates, personal_data, quality, token_counts, toxicity
 
 from hospflow.llm.expressions import word_count
+from hospflow.llm.tables import stored
+from hospflow.session import work_dir
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -90,3 +92,16 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
 
     fixed = F.filter("spans", lambda one: one["kind"].isin(*kinds))
     return found.select("doc_id", *map(number, kinds), F.sha2(listed(fixed), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def token_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    """Tokens per source and language that are fit for training.
+
+    All documents are added in a first batch; a second one takes out those that were labelled as of low quality.
+    """
+    counts = stored(token_counts.count_tokens(_table(spark, folder, "documents"), {"byte-bpe-50k": token_counts.tokenizer_file()}), "token-counts")
+    totals = token_counts.TokenTotals(spark, work_dir(spark, "token-totals"))
+    totals.commit("documents", counts.withColumn("sign", F.lit(1)))
+    poor = _table(spark, folder, "labels").where("quality = 0").select("doc_id").distinct()
+    totals.commit("low-quality", counts.join(poor, "doc_id", "left_semi").withColumn("sign", F.lit(-1)))
+    return totals.totals()
