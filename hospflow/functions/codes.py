@@ -55,7 +55,7 @@ def age_years(age="IDADE", unit="COD_IDADE") -> Column:
     a, u = _col(age), _col(unit)
     return (F.when(a.isNull(), F.lit(None).cast("int"))
             .when(u == AGE_UNIT_YEARS, a)
-            .when(u == AGE_UNIT_CENTURY, a + 100)
+            .when(u == AGE_UNIT_CENTURY, F.try_add(a, F.lit(100)))
             .when(u.isin(AGE_UNIT_DAYS, AGE_UNIT_MONTHS), F.lit(0))
             .cast("int"))
 

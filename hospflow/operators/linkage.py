@@ -3,22 +3,10 @@
 Two admissions belong to the same person when they share birth date, sex
 and postal code, or birth date, sex and municipality of residence; persons
 are the connected groups under repeated linking.  The graph is never built
-pair by pair: each admission points at (at most) two *keys*, and labels
-flow admission -> key -> admission:
-
-1. every admission starts with its own N_AIH as label;
-2. each key takes the smallest label among its admissions (an aggregate,
-   partially combined before the shuffle, so a key shared by a third of all
-   rows costs one partial row per task);
-3. each admission takes the smallest label among its keys;
-4. pointer jumping: each admission takes the label of its label, which
-   halves the remaining distance along long chains.
-
-Rounds repeat until no label changes; the label then is the smallest N_AIH
-of the group.  Each round's labels are checkpointed to the shared folder, so
-the plan never grows and a lost executor costs one round, not all of them.
-Joins against a hot key or a hot label are split by adaptive skew-join
-handling.
+pair by pair: every admission of a key is linked to the key's smallest
+admission number, which gives as many edges as memberships.  The groups then
+come from ``components.connected_components``, in rounds that grow with the
+logarithm of the longest chain.
 """
 
 from __future__ import annotations
@@ -26,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hospflow.operators.components import connected_components
+
 LINK_KEYS = (("NASC", "SEXO", "CEP"), ("NASC", "SEXO", "MUNIC_RES"))
 
 
@@ -44,34 +34,18 @@ def memberships(admissions: DataFrame, link_keys=LINK_KEYS) -> DataFrame:
     return out.distinct()
 
 
-def _round(labels: DataFrame, links: DataFrame) -> DataFrame:
-    key_min = (links.join(labels, "N_AIH").groupBy("key").agg(F.min("label").alias("key_label")))
-    via_keys = (links.join(key_min, "key").groupBy("N_AIH").agg(F.min("key_label").alias("via")))
-    stepped = (labels.join(via_keys, "N_AIH", "left")
-               .select("N_AIH", F.least("label", F.coalesce("via", "label")).alias("label")))
-    parent = stepped.select(F.col("N_AIH").alias("label"), F.col("label").alias("grand"))
-    return (stepped.join(parent, "label", "left")
-            .select("N_AIH", F.least("label", F.coalesce("grand", "label")).alias("label")))
-
-
-def link_persons(admissions: DataFrame, max_rounds: int = 200) -> DataFrame:
+def link_persons(admissions: DataFrame) -> DataFrame:
     """Per distinct N_AIH: ``person_id`` (smallest N_AIH of its group) and ``admissions`` (group size).
 
     ``admissions`` needs N_AIH and the link columns; rows whose N_AIH is NULL
     or empty take no part.  The session needs a checkpoint folder.
     """
     valid = admissions.where(F.col("N_AIH").isNotNull() & (F.col("N_AIH") != ""))
-    links = memberships(valid).checkpoint()
-    labels = valid.select("N_AIH").distinct().select("N_AIH", F.col("N_AIH").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        nxt = _round(labels, links).checkpoint()
-        settled = (nxt.join(labels.withColumnRenamed("label", "old"), "N_AIH")
-                   .where(F.col("label") != F.col("old")).isEmpty())
-        labels = nxt
-        if settled:
-            break
-    else:
-        raise RuntimeError(f"linkage did not settle in {max_rounds} rounds")
+    members = memberships(valid)
+    smallest = members.groupBy("key").agg(F.min("N_AIH").alias("first"))
+    roots = connected_components(members.join(smallest, "key"), "N_AIH", "first")
+    labels = (valid.select("N_AIH").distinct().join(roots.withColumnRenamed("node", "N_AIH"), "N_AIH", "left")
+              .select("N_AIH", F.coalesce("root", "N_AIH").alias("label")).checkpoint())
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("admissions"))
     return (labels.join(sizes, "label")
             .select("N_AIH", F.col("label").alias("person_id"), "admissions"))

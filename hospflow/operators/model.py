@@ -96,13 +96,9 @@ def dim_location(fact: DataFrame) -> DataFrame:
 
 
 def _left_lookup(fact: DataFrame, dim: DataFrame, key: str, columns: dict[str, str]) -> DataFrame:
-    """Left join on one key, keeping NULL-key fact rows out of the shuffle."""
+    """Left join on one key; adaptive execution splits the partition in which NULL keys gather."""
     picked = dim.select(F.col(key).alias("_k"), *[F.col(src).alias(dst) for dst, src in columns.items()])
-    with_key = fact.where(F.col(key).isNotNull()).join(picked, F.col(key) == F.col("_k"), "left").drop("_k")
-    without = fact.where(F.col(key).isNull())
-    for dst, src in columns.items():
-        without = without.withColumn(dst, F.lit(None).cast(dim.schema[src].dataType))
-    return with_key.unionByName(without)
+    return fact.join(picked, F.col(key) == F.col("_k"), "left").drop("_k")
 
 
 def star_enriched_fact(fact: DataFrame, patients: DataFrame, dates: DataFrame,
