@@ -13,6 +13,7 @@ lake with millions of files is listed in parallel.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass, field
 
 import pandas as pd
@@ -29,13 +30,24 @@ DEFAULT_FEEDS = {
 }
 
 
+def plain_path(uri: str) -> str:
+    """A ``file:`` URI, however many slashes it has, as an ordinary path; other locations stay."""
+    return re.sub(r"^file:/+", "/", uri)
+
+
 @dataclass(frozen=True)
 class LandingLake:
-    """Where the landing files live: physical ``root`` plus logical feed folders."""
+    """Where the landing files live: physical ``root`` plus logical feed folders.
+
+    A ``file:`` root is kept as an ordinary path, so that listing, reading and the paths that Spark reports agree.
+    """
 
     root: str
     feeds: dict = field(default_factory=lambda: dict(DEFAULT_FEEDS))
 
+    def __post_init__(self) -> None:
+        object.__setattr__(self, "root", plain_path(self.root))
+
     def physical(self, logical: str) -> str:
         return self.root.rstrip("/") + logical
 
@@ -45,7 +57,9 @@ class LandingLake:
 
 
 def _filesystem(uri: str):
+    """File system and path of a location; Spark's names for S3 and for mounted folders are known."""
     import pyarrow.fs as pafs
+    uri = re.sub(r"^dbfs:/+", "/dbfs/", re.sub(r"^s3[an]://", "s3://", plain_path(uri)))
     if "://" in uri:
         return pafs.FileSystem.from_uri(uri)
     return pafs.LocalFileSystem(), uri

@@ -17,7 +17,12 @@ paths and header lines reach the driver.
 
 from __future__ import annotations
 
+import re
+
 import pandas as pd
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,22 +33,22 @@ LATIN1 = "ISO-8859-1"
 # Separators recognised in a header line, in tie-breaking order.
 SEPARATOR_CANDIDATES = [",", ";", "\t", "|"]
 CORRUPT = "_corrupt_record"
+# Control characters that no header line of a text file holds.
+NOT_TEXT = r"[\x00-\x08\x0E-\x1F]"
 # Largest per-file header table sent whole to every task (about 100,000 files).
 HEADER_BROADCAST_BYTES = 64 << 20
 
 
-def _first_line(uri: str, limit: int = 1 << 20) -> str | None:
+def _first_line(uri: str) -> str | None:
     fs, path = _filesystem(uri)
     try:
         with fs.open_input_stream(path) as stream:
-            buf = b""
-            while len(buf) < limit:
-                chunk = stream.read(65536)
-                if not chunk:
-                    break
-                buf += chunk
+            chunks = []
+            while chunk := stream.read(65536):
+                chunks.append(chunk)
                 if b"\n" in chunk:
                     break
+            buf = b"".join(chunks)
     except OSError:
         return None
     if not buf:
@@ -76,7 +81,7 @@ def detect_separator(header: Column) -> Column:
 
 def csv_dialects(files: DataFrame) -> DataFrame:
     """Per csv file: its separator and header column names."""
-    headers = fetch_headers(files).where(F.col("header").isNotNull())
+    headers = fetch_headers(files).where(F.col("header").isNotNull() & ~F.col("header").rlike(NOT_TEXT))
     sep = detect_separator(F.col("header"))
     cols = F.transform(F.split(F.col("header"), F.concat(F.lit("\\Q"), sep, F.lit("\\E"))),
                        lambda c: F.regexp_replace(c, '^"|"$', ""))
@@ -167,6 +172,8 @@ def read_json(spark: SparkSession, lake: LandingLake, physical: list[str],
           .option("columnNameOfCorruptRecord", CORRUPT).option("ignoreCorruptFiles", True)
           .json(physical))
     data_cols = [c for c in df.columns if c != CORRUPT]
+    if not data_cols:  # no file has a readable record
+        return None
     if CORRUPT in df.columns and not keep_corrupt:
         df = df.where(F.col(CORRUPT).isNull())
     out = _as_text(df.select(_logical_source(lake).alias("source_path"), *data_cols), ["source_path"])
@@ -177,11 +184,39 @@ def read_parquet(spark: SparkSession, lake: LandingLake, physical: list[str]) ->
     """Parquet files with merged schemas; unreadable files contribute nothing."""
     if not physical:
         return None
-    df = (spark.read.option("mergeSchema", True).option("ignoreCorruptFiles", True)
-          .parquet(*physical))
+    try:
+        df = (spark.read.option("mergeSchema", True).option("ignoreCorruptFiles", True)
+              .parquet(*physical))
+    except AnalysisException as exc:
+        if "UNABLE_TO_INFER_SCHEMA" in str(exc):  # none of the files is readable
+            return None
+        raise
     return _as_text(df.select(_logical_source(lake).alias("source_path"), *df.columns), ["source_path"])
 
 
+def _readable(uri: str, extension: str) -> bool:
+    """Whether a file that gave no row is a sound file of its format all the same."""
+    fs, path = _filesystem(uri)
+    try:
+        if extension == "parquet":
+            with fs.open_input_file(path) as file:
+                pq.read_schema(file)
+            return True
+    except (OSError, pa.ArrowInvalid):
+        return False
+    header = _first_line(uri)
+    return extension == "csv" and header is not None and not re.search(NOT_TEXT, header)
+
+
+def readable_without_rows(files: DataFrame) -> DataFrame:
+    """Of the given files (``path``, ``physical``, ``extension``), those that are sound though they hold no row."""
+    def check(batches):
+        for pdf in batches:
+            sound = [_readable(uri, ext) for uri, ext in zip(pdf["physical"], pdf["extension"], strict=True)]
+            yield pdf.loc[sound, ["path"]]
+    return files.select("path", "physical", "extension").mapInPandas(check, "path string")
+
+
 def _union(parts: list[DataFrame | None]) -> DataFrame | None:
     parts = [p for p in parts if p is not None]
     if not parts:
