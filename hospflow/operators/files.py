@@ -97,7 +97,7 @@ def _segment_from_end(entry: Column, n: int) -> Column:
 
 
 def _after(segment: Column, prefix: str) -> Column:
-    return F.when(segment.startswith(prefix), segment.substr(len(prefix) + 1, 1 << 20))
+    return F.when(segment.startswith(prefix), F.substr(segment, F.lit(len(prefix) + 1)))
 
 
 def sih_changes(change_log: DataFrame, table: str = HOSPITAL_TABLE) -> DataFrame:

@@ -56,11 +56,6 @@ def latest(spark: SparkSession, path: str, keys: list[str], schema) -> DataFrame
         .select(*columns)
 
 
-def compact(spark: SparkSession, path: str, keys: list[str], schema, snapshot_path: str) -> None:
-    """Write the current value of every group to ``snapshot_path``."""
-    latest(spark, path, keys, schema).write.mode("overwrite").parquet(snapshot_path)
-
-
 def run_available(stream: DataFrame, checkpoint: str, output_mode: str,
                   sink: Callable[[DataFrame, int], None] | None = None, path: str | None = None,
                   fmt: str = "parquet") -> StreamingQuery:

@@ -73,7 +73,7 @@ def arrival_event_dedupe(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def landing_folder(path: str = "path", root: str = LANDING_ROOT) -> F.Column:
     """The path segment right after the landing root."""
-    rest = F.substring(F.col(path), len(root) + 1, 1 << 20)
+    rest = F.substr(F.col(path), F.lit(len(root) + 1))
     return F.substring_index(rest, "/", 1)
 
 

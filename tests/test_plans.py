@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from hospflow.operators import cases, files
+from hospflow.operators import cases, files, model
 from hospflow.plans import refresh
 from hospflow.plans.silver import read_silver, silver_from_raw, write_silver
 from hospflow.sources import tables
@@ -43,3 +43,14 @@ def test_flagship_has_one_shuffle(spark, sf_small):
     operators = plan.split("\n\n")[0]
     assert operators.count("Exchange") == 1
     assert operators.count("HashAggregate") == 2
+
+
+def test_star_join_joins_each_dimension_once(spark):
+    fact = spark.createDataFrame([], "N_AIH string, patient_id string, cancer_type string, NASC date, DT_INTER date, CNES string, "
+                                     "UF_RES string, MUNIC_RES string, MUNIC_MOV string")
+    patients = spark.createDataFrame([], "patient_id string, RACA_COR string, died boolean")
+    dates = spark.createDataFrame([], "date date, year int, month_name string")
+    hospitals = spark.createDataFrame([], "CNES string, MUNIC_MOV string, UF string")
+    locations = spark.createDataFrame([], "UF_RES string, MUNIC_RES string, MUNIC_MOV string, home boolean")
+    joined = model.star_enriched_fact(fact, patients, dates, hospitals, locations)
+    assert joined._jdf.queryExecution().analyzed().toString().count("Join LeftOuter") == 5
