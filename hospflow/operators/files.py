@@ -17,6 +17,8 @@ from hospflow.operators.ranking import global_position
 BRONZE_ROOT = "/lake/bronze/ingested_data"
 HOSPITAL_TABLE = "SIH"
 FEED_ORDER = (names.OUTPATIENT_FEED, names.HOSPITAL_FEED)
+# Type of the notification that a file was written.
+CREATED = "BlobCreated"
 
 
 def supported_files(listing: DataFrame) -> DataFrame:
@@ -120,7 +122,7 @@ def pending_changes(change_log: DataFrame, refreshed_table: str = HOSPITAL_TABLE
 
 def arrival_filter(events: DataFrame, root: str = "/lake/landing/", suffix: str = ".csv") -> DataFrame:
     """Notifications that should start a load: created, non-empty csv files under the root."""
-    return events.where((F.col("event_type") == "BlobCreated")
+    return events.where((F.col("event_type") == CREATED)
                         & F.col("path").startswith(root)
                         & F.col("path").endswith(suffix)
                         & (F.col("content_length") > 0))

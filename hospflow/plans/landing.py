@@ -249,7 +249,7 @@ def outpatient_cancer_procedures(spark: SparkSession, sf_dir: str) -> DataFrame:
     return outpatient.cancer_procedures(tables.outpatient_records(spark, sf_dir))
 
 
-_OUT_DECODED = """
+DECODED_RECORDS_SQL = """
 (SELECT *, CASE length(s) WHEN 9 THEN substr(s, 1, 3) WHEN 8 THEN substr(s, 1, 2) END AS table_name,
         CASE length(s) WHEN 9 THEN substr(s, 4, 2) WHEN 8 THEN substr(s, 3, 2) END AS UF
  FROM (SELECT *, CASE WHEN contains(n, '.') THEN regexp_extract(n, '^(.*)[.][^.]*$', 1) ELSE n END AS s
@@ -260,8 +260,8 @@ _OUT_MEASURES = """count(*) AS records,
        CAST(sum(CASE WHEN regexp_full_match(trim(AP_VL_AP), '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)')
                      THEN TRY_CAST(trim(AP_VL_AP) AS DECIMAL(18,2)) END) AS DECIMAL(18,2)) AS amount"""
 
-OUTPATIENT_VOLUME_BY_STATE_SQL = f"SELECT table_name, UF, {_OUT_MEASURES} FROM {_OUT_DECODED} GROUP BY ALL"
+OUTPATIENT_VOLUME_BY_STATE_SQL = f"SELECT table_name, UF, {_OUT_MEASURES} FROM {DECODED_RECORDS_SQL} GROUP BY ALL"
 OUTPATIENT_CANCER_PROCEDURES_SQL = (
-    f"SELECT UF, AP_PRIPAL, {_OUT_MEASURES} FROM {_OUT_DECODED} "
+    f"SELECT UF, AP_PRIPAL, {_OUT_MEASURES} FROM {DECODED_RECORDS_SQL} "
     f"WHERE substr(AP_CIDPRI, 1, 3) >= 'C00' AND substr(AP_CIDPRI, 1, 3) <= 'C97' GROUP BY ALL")
 

@@ -1,11 +1,11 @@
-"""Person linkage over the typed admissions."""
+"""Persons and their continuous hospital stays over the typed admissions."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hospflow.operators import linkage
-from hospflow.plans.silver import CLEAN_ADMISSIONS_SQL, silver_from_raw
+from hospflow.operators import episodes, linkage
+from hospflow.plans.silver import CLEAN_ADMISSIONS_SQL, silver_from_raw, with_clean
 from hospflow.session import checkpoint_dir
 
 
@@ -31,3 +31,24 @@ g AS (SELECT a, b FROM e UNION SELECT b, a FROM e UNION SELECT DISTINCT N_AIH, N
 reach(n, t) AS (SELECT a, b FROM g UNION SELECT reach.n, g.b FROM reach JOIN g ON g.a = reach.t),
 person AS (SELECT n AS N_AIH, min(t) AS person_id FROM reach GROUP BY n)
 SELECT N_AIH, person_id, count(*) OVER (PARTITION BY person_id) AS admissions FROM person"""
+
+
+def care_episodes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Continuous hospital stays per patient, so that transfers and stays billed in pieces count once."""
+    return episodes.care_episodes(silver_from_raw(spark, sf_dir))
+
+
+# The same stays from a running count of the admissions that open one.
+CARE_EPISODES_SQL = with_clean(""", a AS (SELECT *, strftime(NASC, '%Y-%m-%d') || '|' || SEXO || '|' || CEP AS patient_id FROM clean
+        WHERE DT_SAIDA >= DT_INTER),
+p AS (SELECT *, max(DT_SAIDA) OVER (PARTITION BY patient_id ORDER BY DT_INTER, DT_SAIDA
+                                    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS reached
+      FROM a WHERE patient_id IS NOT NULL),
+e AS (SELECT *, count(*) FILTER (WHERE reached IS NULL OR DT_INTER > reached)
+                OVER (PARTITION BY patient_id ORDER BY DT_INTER, DT_SAIDA) AS episode FROM p)
+SELECT patient_id, min(DT_INTER) AS start_date, max(DT_SAIDA) AS end_date,
+       CAST(max(DT_SAIDA) - min(DT_INTER) AS INTEGER) AS days, count(DISTINCT N_AIH) AS admissions,
+       count(DISTINCT CNES) AS hospitals,
+       coalesce(bool_or(substr(DIAG_PRINC, 1, 3) BETWEEN 'C00' AND 'C97'), false) AS cancer,
+       coalesce(bool_or(MORTE = '1'), false) AS died
+FROM e GROUP BY patient_id, episode""")

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from hospflow.functions import names
 from hospflow.operators import cases, clean, files
 from hospflow.session import work_dir
 from hospflow.sources import tables
@@ -30,6 +31,10 @@ PER_PATH_SCHEMA = T.StructType([
     T.StructField("events", T.LongType()), T.StructField("bytes", T.LongType()),
     T.StructField("last_event", T.TimestampType()),
 ])
+LAST_EVENT_SCHEMA = T.StructType([
+    T.StructField("path", T.StringType()), T.StructField("event_type", T.StringType()),
+    T.StructField("content_length", T.LongType()), T.StructField("event_time", T.TimestampType()),
+])
 
 
 def case_totals_stream(landed_rows: DataFrame) -> DataFrame:
@@ -102,6 +107,43 @@ def arrivals_per_feed_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
     return folder_totals(latest(spark, f"{root}/changelog", ["folder", "path"], PER_PATH_SCHEMA))
 
 
+def last_event_per_path(events: DataFrame) -> DataFrame:
+    """Running last notification of every loadable file in the two feed folders.
+
+    The latest time wins, then the greater type (a deletion beats a creation of the same instant), then the greater id,
+    so neither the order of delivery nor repeats matter.
+    """
+    feed_file = landing_folder().isin(names.HOSPITAL_FEED, names.OUTPATIENT_FEED) & F.col("path").startswith(LANDING_ROOT)
+    last = F.max(F.struct("event_time", "event_type", "event_id", "content_length")).alias("last")
+    return (events.where(feed_file & names.is_supported(names.last_segment("path"))).groupBy("path").agg(last)
+            .select("path", "last.event_type", "last.content_length", "last.event_time"))
+
+
+def present_files(last_events: DataFrame) -> DataFrame:
+    """Files whose last notification created them with content."""
+    return (last_events.where((F.col("event_type") == files.CREATED) & (F.col("content_length") > 0))
+            .select("path", landing_folder().alias("feed"), F.col("content_length").alias("size_bytes"),
+                    F.col("event_time").alias("created_at")))
+
+
+def landing_inventory_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Loadable landing files kept current from notifications, so that no run must list the folders."""
+    root = work_dir(spark, "landing-inventory")
+    for _ in range(2):
+        events = table_stream(spark, sf_dir, tables.ARRIVAL_EVENTS, max_files_per_trigger=1)
+        run_available(last_event_per_path(events), f"{root}/checkpoint", "update",
+                      sink=ChangelogSink(f"{root}/changelog"))
+    return present_files(latest(spark, f"{root}/changelog", ["path"], LAST_EVENT_SCHEMA))
+
+
+# The last notification per path; kept where it created a file with content.
+LANDING_INVENTORY_SQL = """
+SELECT path, split_part(path, '/', 4) AS feed, content_length AS size_bytes, event_time AS created_at
+FROM (SELECT DISTINCT * FROM arrival_events
+      WHERE regexp_matches(path, '^/lake/landing/(SIHSUS|SIASUS)/') AND regexp_matches(path, '[.](csv|json|parquet)$')
+      QUALIFY row_number() OVER (PARTITION BY path ORDER BY event_time DESC, event_type DESC, event_id DESC) = 1)
+WHERE event_type = 'BlobCreated' AND content_length > 0"""
+
 # Each notification once (redeliveries are identical rows).
 ARRIVAL_EVENT_DEDUPE_SQL = "SELECT DISTINCT * FROM arrival_events"
 

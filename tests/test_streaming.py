@@ -32,6 +32,12 @@ def test_arrivals_per_feed(spark, request, folder):
     assert assert_same(jobs.arrivals_per_feed_stream(spark, path), path, jobs.ARRIVALS_PER_FEED_SQL) > 0
 
 
+@pytest.mark.parametrize("folder", ["sf_mid", "odd_dir"])
+def test_landing_inventory(spark, request, folder):
+    path = request.getfixturevalue(folder)
+    assert assert_same(jobs.landing_inventory_stream(spark, path), path, jobs.LANDING_INVENTORY_SQL) > 0
+
+
 def _event(i, when, path, size=10, kind="BlobCreated"):
     return Row(event_id=f"e{i}", event_type=kind, event_time=dt.datetime(2024, 1, 1) + dt.timedelta(hours=when),
                path=path, content_length=size)
