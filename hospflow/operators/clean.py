@@ -53,6 +53,12 @@ def clean_admissions(bronze: DataFrame) -> DataFrame:
     return bronze.withColumns(typed).drop(*drop)
 
 
+def empty_text_to_null(rows: DataFrame) -> DataFrame:
+    """NULL in place of empty text in every text column."""
+    return rows.withColumns({f.name: F.nullif(F.col(f.name), F.lit("")) for f in rows.schema.fields
+                             if f.dataType.typeName() == "string"})
+
+
 def landed_to_silver(landed: DataFrame) -> DataFrame:
     """Landed hospital rows (with their source path) to typed silver rows."""
     return clean_admissions(stamp_file_state(landed))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hospflow.functions.codes import age_band, age_years
 from hospflow.operators import cases, clean
-from hospflow.session import work_dir
+from hospflow.session import run_database, work_dir
 from hospflow.sinks import tables as sinks
 from hospflow.sources import tables
 
@@ -194,6 +194,7 @@ def register_silver_table(spark: SparkSession, sf_dir: str,
                           table_name: str = "silver_admissions") -> DataFrame:
     """Save typed admissions as a named external table partitioned by state and year."""
     silver = silver_for_write(spark, sf_dir)
-    path = work_dir(spark, "silver") + "/SIH_registered"
-    sinks.register_table(silver, table_name, path, SILVER_PARTITIONS, rebalance=False)
+    root = work_dir(spark, "silver")
+    table_name = f"{run_database(spark, root)}.{table_name}"
+    sinks.register_table(silver, table_name, f"{root}/SIH_registered", SILVER_PARTITIONS, rebalance=False)
     return spark.table(table_name).select(*silver.columns)

@@ -77,3 +77,10 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
     if not root:
         root = checkpoint_dir(spark).rstrip("/") + "/hospflow"
     return f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def run_database(spark: SparkSession, root: str) -> str:
+    """A catalog database for the named tables of one run, so that runs never replace each other's."""
+    name = f"hospflow_{uuid.uuid4().hex[:12]}"
+    spark.sql(f"CREATE DATABASE {name} LOCATION '{root}/catalog'")
+    return name
