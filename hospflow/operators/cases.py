@@ -84,8 +84,11 @@ def partition_profile(df: DataFrame, folder_cols: list[str] | None = None) -> Da
 
     With ``folder_cols``, also the number of distinct values of those columns
     in each partition: the files a partitioned write of that task creates.
+    ``chars`` is the text size of the rows.  Measuring it takes whole rows, so
+    they are spread over the tasks by the size that a write would see.
     """
-    aggs = [F.count(F.lit(1)).alias("rows")]
+    whole_row = F.concat_ws("", *[F.col(c).cast("string") for c in df.columns])
+    aggs = [F.count(F.lit(1)).alias("rows"), F.sum(F.length(whole_row)).alias("chars")]
     if folder_cols:
         # A struct is never NULL, so rows with a NULL partition value count as their own folder.
         aggs.append(F.count_distinct(F.struct(*[F.col(c) for c in folder_cols])).alias("folders"))

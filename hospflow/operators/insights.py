@@ -133,14 +133,14 @@ def approx_stay_quantiles_by_cancer(fact: DataFrame, accuracy: int = 10000) -> D
 def readmissions_30d(fact: DataFrame, days: int = READMISSION_DAYS) -> DataFrame:
     """Share of discharges followed by another admission of the patient within ``days``.
 
-    No pairs of admissions are formed.  Admissions and discharges of a
-    patient become one time-ordered event stream, and a range window looks at
-    the admissions in (discharge, discharge + days]: the smallest and largest
-    authorisation number there tell whether any differs from the discharge's
-    own.  The stream is cut into time buckets at least ``days`` long; an
-    admission near the start of a bucket is also copied into the previous
-    one, so every discharge sees all admissions of its window while no task
-    holds a whole patient's history.
+    No pairs of admissions are formed.  A patient's admissions shrink to one
+    row per day with the smallest and largest authorisation number, and a
+    range window finds both over the days in (discharge, discharge + days]:
+    they tell whether any differs from the discharge's own.  The days are cut
+    into buckets at least ``days`` long; an admission day near the start of a
+    bucket is also copied into the previous one, so every discharge sees its
+    whole window while a window never holds more rows than a bucket has days,
+    however busy the patient key.
 
     A discharge is one authorisation number (with a patient and a discharge
     date); should its rows disagree, the smallest (patient, discharge date,
@@ -149,7 +149,8 @@ def readmissions_30d(fact: DataFrame, days: int = READMISSION_DAYS) -> DataFrame
     bucket_days = max(days, 366)
     known = fact.where(F.col("patient_id").isNotNull() & F.col("N_AIH").isNotNull())
     admissions = (known.where(F.col("DT_INTER").isNotNull())
-                  .select("patient_id", "N_AIH", F.unix_date("DT_INTER").alias("t")).distinct())
+                  .groupBy("patient_id", F.unix_date("DT_INTER").alias("t"))
+                  .agg(F.min("N_AIH").alias("low"), F.max("N_AIH").alias("high")))
     discharges = (known.where(F.col("DT_SAIDA").isNotNull())
                   .groupBy("N_AIH")
                   .agg(F.min(F.struct("patient_id", "DT_SAIDA", "UF", "cancer_type")).alias("d"))
@@ -157,20 +158,17 @@ def readmissions_30d(fact: DataFrame, days: int = READMISSION_DAYS) -> DataFrame
                           F.unix_date("d.DT_SAIDA").alias("t")))
     own_bucket = F.floor(F.col("t") / bucket_days)
     back_bucket = F.floor((F.col("t") - days) / bucket_days)
-    adm_events = admissions.select(
-        "patient_id", "t", F.explode(F.array_distinct(F.array(own_bucket, back_bucket))).alias("bucket"),
-        F.col("N_AIH").alias("adm_aih"), F.lit(None).cast("string").alias("N_AIH"),
-        F.lit(None).cast("string").alias("UF"), F.lit(None).cast("string").alias("cancer_type"))
-    dis_events = discharges.select("patient_id", "t", own_bucket.alias("bucket"),
-                                   F.lit(None).cast("string").alias("adm_aih"),
-                                   "N_AIH", "UF", "cancer_type")
+    admission_days = admissions.select(
+        "patient_id", "t", F.explode(F.array_distinct(F.array(own_bucket, back_bucket))).alias("bucket"), "low", "high",
+        F.lit(False).alias("discharged"))
+    discharge_days = discharges.select(
+        "patient_id", "t", own_bucket.alias("bucket"), F.lit(None).cast("string").alias("low"),
+        F.lit(None).cast("string").alias("high"), F.lit(True).alias("discharged")).distinct()
     window = Window.partitionBy("patient_id", "bucket").orderBy("t").rangeBetween(1, days)
-    scored = (adm_events.unionByName(dis_events)
-              .withColumn("first_aih", F.min("adm_aih").over(window))
-              .withColumn("last_aih", F.max("adm_aih").over(window))
-              .where(F.col("N_AIH").isNotNull()))
-    other = F.col("first_aih").isNotNull() & (
-        (F.col("first_aih") != F.col("N_AIH")) | (F.col("last_aih") != F.col("N_AIH")))
-    return (scored.groupBy("UF", "cancer_type")
+    ahead = (admission_days.unionByName(discharge_days)
+             .select("patient_id", "t", "discharged", F.min("low").over(window).alias("low"), F.max("high").over(window).alias("high"))
+             .where(F.col("discharged") & F.col("low").isNotNull()))
+    other = (F.col("low") != F.col("N_AIH")) | (F.col("high") != F.col("N_AIH"))
+    return (discharges.join(ahead, ["patient_id", "t"], "left").groupBy("UF", "cancer_type")
             .agg(F.count(F.lit(1)).alias("discharges"), F.count(F.when(other, 1)).alias("readmitted"))
             .withColumn("rate", F.col("readmitted") / F.col("discharges")))

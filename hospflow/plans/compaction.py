@@ -59,8 +59,8 @@ def compact_bronze(spark: SparkSession, store: bronze.BronzeStore, file_bytes: i
     Batches from the first unfinished one on are left for a later call.
     """
     ledger = bronze.read_ledger(spark, store)
-    unsettled = bronze.open_batches(ledger)
-    settled = min(unsettled) - 1 if unsettled else ledger.agg(F.max(bronze.BATCH_COL)).first()[0]
+    unsettled = bronze.open_batches(ledger) + bronze.open_reloads(bronze.read_deliveries(spark, store))
+    settled = min([*unsettled, bronze.next_batch(spark, store)]) - 1
     out = spark.createDataFrame([], "table_name string, UF string, ANO_CMPT string, rows long, files_before long, "
                                     "files_after long")
     for feed, table in bronze.bronze_tables(ledger):

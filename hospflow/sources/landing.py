@@ -6,9 +6,9 @@ files, ``/lake/landing/SIHSUS/`` for hospital files).  Paths are reported in
 their logical form, exactly as written (never URL-encoded).
 
 The listing includes empty files and names starting with ``_`` or ``.``,
-which Spark's file sources skip.  The driver lists only the first level of
-each feed folder; the sub-folders are listed recursively by Spark tasks, so a
-lake with millions of files is listed in parallel.
+which Spark's file sources skip.  Spark tasks list each feed folder's first
+level and then its sub-folders in parallel; every folder is listed once and no
+file name passes through the driver.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from hospflow.functions import names
 
 LISTING_SCHEMA = "path string, feed string, name string, length long, modified_at timestamp"
+LISTING_COLUMNS = ["path", "feed", "name", "length", "modified_at"]
 
 DEFAULT_FEEDS = {
     names.OUTPATIENT_FEED: "/lake/landing/SIASUS/",
@@ -72,36 +73,32 @@ def _list_tree(rows) -> list[tuple]:
         fs, base = _filesystem(root_uri)
         selector = pafs.FileSelector(base, recursive=bool(recursive), allow_not_found=True)
         for info in fs.get_file_info(selector):
-            if info.type != pafs.FileType.File:
+            folder = info.type == pafs.FileType.Directory
+            if info.type != pafs.FileType.File and (recursive or not folder):
                 continue
             rel = info.path[len(base.rstrip("/")):]
             logical = logical_root.rstrip("/") + rel
-            out.append((logical, feed, logical.rsplit("/", 1)[-1], info.size,
-                        pd.Timestamp(info.mtime) if info.mtime is not None else None))
+            out.append((logical, feed, logical.rsplit("/", 1)[-1], 0 if folder else info.size,
+                        pd.Timestamp(info.mtime) if info.mtime is not None else None, folder))
     return out
 
 
 def _list_batches(batches):
     for pdf in batches:
         rows = _list_tree(pdf[["root_uri", "logical_root", "feed", "recursive"]].itertuples(index=False))
-        yield pd.DataFrame(rows, columns=["path", "feed", "name", "length", "modified_at"])
+        yield pd.DataFrame(rows, columns=[*LISTING_COLUMNS, "folder"])
 
 
 def list_landing(spark: SparkSession, lake: LandingLake) -> DataFrame:
     """Every file under the feed folders: path, feed, name, length, modified_at."""
-    import pyarrow.fs as pafs
-    tasks = []
-    for feed, folder in lake.feeds.items():
-        physical = lake.physical(folder)
-        fs, base = _filesystem(physical)
-        tasks.append((physical, folder, feed, False))
-        for info in fs.get_file_info(pafs.FileSelector(base, recursive=False, allow_not_found=True)):
-            if info.type == pafs.FileType.Directory:
-                sub = info.path[len(base.rstrip("/")):]
-                tasks.append((physical.rstrip("/") + sub, folder.rstrip("/") + sub, feed, True))
-    work = spark.createDataFrame(tasks, "root_uri string, logical_root string, feed string, recursive boolean")
-    work = work.repartition(max(1, min(len(tasks), spark.sparkContext.defaultParallelism)))
-    return work.mapInPandas(_list_batches, LISTING_SCHEMA)
+    feeds = spark.createDataFrame([(lake.physical(folder), folder, feed, False) for feed, folder in lake.feeds.items()],
+                                  "root_uri string, logical_root string, feed string, recursive boolean")
+    schema = f"{LISTING_SCHEMA}, folder boolean"
+    first = feeds.mapInPandas(_list_batches, schema).checkpoint()
+    folders = (first.where("folder").repartition(spark.sparkContext.defaultParallelism)
+               .select(F.concat(F.lit(lake.root.rstrip("/")), "path").alias("root_uri"), F.col("path").alias("logical_root"),
+                       "feed", F.lit(True).alias("recursive")))
+    return first.where("NOT folder").unionByName(folders.mapInPandas(_list_batches, schema)).select(*LISTING_COLUMNS)
 
 
 def manifest(listing: DataFrame) -> DataFrame:

@@ -14,6 +14,8 @@ LANDING_FILES = "landing_files"
 ARRIVAL_EVENTS = "arrival_events"
 READ_LOG = "read_log"
 CHANGE_LOG = "change_log"
+FILE_DELIVERIES = "file_deliveries"
+REDELIVERED_ADMISSIONS = "redelivered_admissions"
 
 
 def table_path(folder: str, name: str) -> str:
@@ -48,6 +50,14 @@ def change_log(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, CHANGE_LOG)
 
 
+def file_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, FILE_DELIVERIES)
+
+
+def redelivered_admissions(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, REDELIVERED_ADMISSIONS)
+
+
 # Columns of the landed hospital rows (besides the file they came from).
 HOSPITAL_COLUMNS = (
     "_c0", "UF_ZI", "ANO_CMPT", "MES_CMPT", "UF", "N_AIH", "CNES", "MUNIC_MOV", "MUNIC_RES", "UF_RES",
