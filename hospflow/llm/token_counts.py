@@ -63,7 +63,9 @@ class TokenTotals:
         """
         known = changes.where("sign is not null and tokens is not null")
         sums = known.groupBy(*GROUPS).agg(F.sum("sign").cast("long").alias("documents"), F.sum(F.col("sign") * F.col("tokens")).cast("long").alias("tokens"))
-        sums.withColumn("batch", F.lit(batch)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(self.folder)
+        # A row of zeros, so that a batch revised to hold nothing still replaces what it held.
+        nothing = self.spark.range(1).select(*[F.lit(None).cast("string").alias(name) for name in GROUPS], F.lit(0).cast("long").alias("documents"), F.lit(0).cast("long").alias("tokens"))
+        sums.unionByName(nothing).withColumn("batch", F.lit(batch)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(self.folder)
 
     def totals(self) -> DataFrame:
         """Current `documents` and `tokens` per group; groups that have become empty are left out."""

@@ -175,6 +175,8 @@ def test_token_totals(spark, docs, none, scratch_dir):
     assert totals.totals().agg(F.sum("tokens")).first()[0] == 2 * counts.count()
     totals.commit("gone", counts.withColumn("tokens", F.lit(2).cast("long")).withColumn("sign", F.lit(-1)))
     assert totals.totals().count() == 0
+    totals.commit("gone", counts.withColumn("sign", F.lit(-1)).limit(0))  # the batch is revised: nothing goes
+    assert totals.totals().agg(F.sum("tokens")).first()[0] == 2 * counts.count()
     assert token_counts.count_tokens(none, {"v1": token_counts.tokenizer_file()}).count() == 0
 
 
