@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import random
 import re
+import textwrap
 from collections import Counter
 
 import pytest
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from hospflow.llm import contamination, language_model, licenses, line_dedup, mixing, near_duplicates, personal_data, quality, token_counts, toxicity
 from hospflow.llm.expressions import word_count
+from hospflow.llm.license_texts import known_sentences
 from hospflow.llm.text_statistics import text_statistics
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_words string, keep string, document string"
@@ -76,6 +78,51 @@ def test_licenses(spark, none):
     assert licenses.find_licenses(none).count() == 0
 
 
+def _gnu(work: str, name: str, mark: str, comma: str, version: str) -> str:
+    return (f"{work} is free software{mark} you can redistribute it and/or modify it under the terms of the GNU {name} Public License as published by the "
+            f"Free Software Foundation{comma} {version}.\n\n{work} is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even "
+            "the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.")
+
+
+_LATER = "either version {} of the License, or (at your option) any later version"
+_BSD = (
+    "Copyright (c) 2020, Ann Example\n\nRedistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:\n\n"
+    "1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.\n\n"
+    "2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution.\n\n")
+_NOTICES = [
+    ("MIT", "MIT License\n\nCopyright (c) 2020 Ann Example\n\nPermission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:\n\nThe above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software."),
+    ("ISC", "Copyright (c) 2020, Ann Example\nPermission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies."),
+    ("BSD-2-Clause", _BSD + "THIS SOFTWARE IS PROVIDED \"AS IS\"."),
+    ("BSD-3-Clause", _BSD + "3. Neither the name of Example Inc. nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission."),
+    ("Apache-2.0", "Copyright 2020 Ann Example\n\nLicensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License. You may obtain a copy of the License at\n\nhttp://www.apache.org/licenses/LICENSE-2.0"),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."),
+    ("Unlicense", "This is free and unencumbered software released into the public domain.\n\nAnyone is free to copy, modify, publish, use, compile, sell, or distribute this software."),
+    ("GPL-2.0-or-later", _gnu("This program", "General", ";", ";", _LATER.format("2"))),
+    ("GPL-2.0-only", _gnu("This program", "General", ";", ";", "version 2 of the License")),
+    ("GPL-3.0-or-later", _gnu("This program", "General", ":", ",", _LATER.format("3"))),
+    ("LGPL-2.0-or-later", _gnu("This library", "Library General", ";", ";", _LATER.format("2"))),
+    ("LGPL-2.1-or-later", _gnu("This library", "Lesser General", ";", ";", _LATER.format("2.1"))),
+    ("AGPL-3.0-or-later", _gnu("This program", "Affero General", ":", ",", _LATER.format("3"))),
+]
+
+
+@pytest.mark.parametrize("mark", ["", " * ", "# ", "-- "])
+def test_licenses_of_wrapped_notices(spark, mark):
+    def wrapped(notice):
+        lines = [line for part in notice.split("\n") for line in textwrap.wrap(part, 70) or [""]]
+        return "\n".join((mark + line).rstrip() for line in lines) + "\n\nimport x\n"
+
+    rows = [(license_id, wrapped(notice)) for license_id, notice in _NOTICES]
+    found = licenses.find_licenses(spark.createDataFrame(rows, "expected string, text string")).collect()
+    assert {row.expected: row.licenses for row in found} == {license_id: [license_id] for license_id, _ in _NOTICES}
+
+
+def test_every_known_license_sentence_is_found_alone(spark):
+    known = known_sentences()
+    found = licenses.find_licenses(spark.createDataFrame([(name, f"A license.\n\n{text}.\n") for name, text in known.items()], "name string, text string")).collect()
+    assert {row.name: row.sentences for row in found} == {name: [name] for name in known}
+
+
 def test_shared_lines(docs, none):
     rows = line_dedup.drop_shared_lines(docs, min_documents=10).collect()
     assert len(rows) == docs.count()
