@@ -5,6 +5,7 @@ All texts, addresses and credentials here are made up for the tests.
 
 from __future__ import annotations
 
+import math
 import random
 import re
 import textwrap
@@ -165,6 +166,22 @@ def test_language_model_prefers_what_it_has_read(docs, none):
     assert language_model.score(none, language_model.train(none, filter_mb=1)).count() == 0
 
 
+def test_language_model_knows_all_pairs_whatever_workers_hold(docs):
+    texts = [[*WORD.findall((row.text or "").lower()), ""] for row in docs.collect()]
+    words = Counter(word for text in texts for word in text)
+    pairs = Counter(pair for text in texts for pair in zip(["", *text], text, strict=False))
+    total = sum(words.values()) + len(words) + 1
+
+    def exact(text):
+        return sum(math.log10(0.8 * pairs[v, w] / words[v] + 0.2 * (words[w] + 1) / total) for v, w in zip(["", *text], text, strict=False))
+
+    expected = sorted((len(text), exact(text)) for text in texts)
+    for limits in ({}, {"max_words": 50}, {"max_words": 50, "filter_mb": 1 / 8}):
+        found = sorted((row.n_tokens, row.score) for row in language_model.score(docs, language_model.train(docs, **limits)).collect())
+        # About one pair in a hundred gets too high a count from the filter.
+        assert all(n == m and abs(a - b) <= 0.02 * n + 0.7 for (n, a), (m, b) in zip(expected, found, strict=True)), limits
+
+
 def test_toxicity_learns_sentences_from_documents(spark, none):
     rows = [(n, f"{_prose(n, 20)}. {'You are a zorbling. ' if n % 4 == 0 else ''}{_prose(n + 999, 20)}.") for n in range(400)]
     frame = spark.createDataFrame(rows, "doc_id long, text string")
