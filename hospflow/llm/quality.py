@@ -100,14 +100,16 @@ def fit_peers(statistics: DataFrame, *, groups: tuple[str, ...] = ("lang", "sour
     """Centre and spread for each group of peers, from rows with the group columns and a `text_statistics` struct.
 
     Rows that fail the base rules take no part. A group with fewer than `least_rows` rows joins the other small groups of its
-    first group column (the language); if those are too few together, they get no estimate. Null is a group value like any.
+    first group column (the language); if those are too few together, they join what is left over from all the others, so that
+    every row has peers. Null is a group value like any.
     """
     rows = statistics.where(~base_failed(column)).select(*groups, *[value.alias(name) for name, value in features(column).items()])
     first, whole = F.struct(groups[0]), F.struct(*groups)
     sizes = rows.groupBy(whole.alias("whole")).agg(F.count("*").alias("n"))
     sizes = sizes.withColumn("alone", F.col("n") >= least_rows).withColumn(_PEERS, F.when(F.col("alone"), F.to_json("whole", {"ignoreNullFields": "false"})).otherwise(F.to_json(F.struct(f"whole.{groups[0]}"), {"ignoreNullFields": "false"})))
-    large = sizes.groupBy(_PEERS).agg(F.sum("n").alias("n")).where(F.col("n") >= least_rows).select(_PEERS)
-    members = stored(sizes.join(large, _PEERS).select("whole", _PEERS), "peer-groups")
+    together = sizes.groupBy(_PEERS).agg(F.sum("n").alias("together"))
+    peers = F.when(F.col("together") >= least_rows, F.col(_PEERS)).otherwise("left over")
+    members = stored(sizes.join(together, _PEERS).select("whole", peers.alias(_PEERS)), "peer-groups")
     rows = stored(rows.withColumn("whole", whole).join(members, "whole").select(_PEERS, *FEATURES), "peer-figures")
 
     # Squared distances of the closest rows alone look too small; this factor makes up for it.

@@ -79,6 +79,14 @@ def test_licenses(spark, none):
     assert licenses.find_licenses(none).count() == 0
 
 
+def test_quality_compares_rare_languages_with_one_another(spark):
+    rows = [(n, _prose(n, 40 + n % 60), f"l{n % 40}", "a", None, None, None) for n in range(200)]
+    rows += [(1000 + n, " ".join(w + "###" for w in _prose(n, 60).split()), f"l{n}", "a", None, None, None) for n in range(20)]
+    found = quality.describe(spark.createDataFrame(rows, SCHEMA), "doc_id", "lang", "source")
+    judged = quality.judge(found, quality.fit_peers(found)).collect()
+    assert len(judged) == 220 and all(row.distance is not None and row.kept == (row.doc_id < 1000) for row in judged)
+
+
 def _gnu(work: str, name: str, mark: str, comma: str, version: str) -> str:
     return (f"{work} is free software{mark} you can redistribute it and/or modify it under the terms of the GNU {name} Public License as published by the "
             f"Free Software Foundation{comma} {version}.\n\n{work} is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even "
