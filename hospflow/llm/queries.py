@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hospflow.llm import contamination, language_model, licenses, line_dedup, mixing, near_duplicates, personal_data, quality, token_counts, toxicity
+from hospflow.llm import contamination, language_id, language_model, licenses, line_dedup, mixing, near_duplicates, personal_data, quality, token_counts, toxicity
 
 from hospflow.llm.expressions import word_count
 from hospflow.llm.tables import stored
@@ -105,3 +105,10 @@ def token_inventory(spark: SparkSession, folder: str) -> DataFrame:
     poor = _table(spark, folder, "labels").where("quality = 0").select("doc_id").distinct()
     totals.commit("low-quality", counts.join(poor, "doc_id", "left_semi").withColumn("sign", F.lit(-1)))
     return totals.totals()
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from the labels of three quarters of them."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text", "lang", _fold(4).alias("held_out"))
+    found = language_id.identify(docs.drop("lang"), language_id.learn(docs.where(~F.col("held_out"))))
+    return found.select("doc_id", "held_out", "lang_pred", "score")
