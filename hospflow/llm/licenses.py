@@ -17,9 +17,10 @@ from hospflow.llm.license_texts import known_sentences, license_rules
 
 #: Every known sentence has one of these words; other texts need no closer look.
 _SIGNS = ("licen", "copyright", "permission", "warrant", "redistribut", "free software", "public domain", "unencumbered", "rights reserved")
-#: What separates sentences (the full stop of "v. 2.0" does not), and what is mere layout between words.
+#: What separates sentences (the full stop of "v. 2.0" does not), and what is mere layout between words. The latter gives
+#: nothing back (`++`), since that would take stack for every character of a long rule or gap.
 _END = r"(?<![^a-z0-9]v)[.!?:;]+(?:[\s\"')*#/]+|$)"
-_LAYOUT = r"(?:[^a-z0-9.+-]|(?<![a-z0-9])[.+-]|[.+-](?![a-z0-9]))+"
+_LAYOUT = r"(?:[^a-z0-9.+-]|(?<![a-z0-9])[.+-]|[.+-](?![a-z0-9]))++"
 #: Lines with nothing but comment marks, which end a paragraph.
 _BLANK = r"\n[\s*#/;%|>-]*\n"
 #: Lines that stand for themselves although the next one may follow without a full stop.

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,11 +24,12 @@ from hospflow.llm.tables import stored
 
 _LOCAL = "A-Za-z0-9._%+-"
 #: Per kind: what a text must hold at all, and the form. Look-behinds keep a long run of such characters from being tried
-#: from each of its places; the matches are the same without them.
+#: from each of its places, and repeats of several parts give nothing back (`++`), which would take stack for each of them.
+#: The matches are the same without either.
 _FORMS = {
-    "email": ("@", rf"(?:(?<![{_LOCAL}])|\G)[{_LOCAL}]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"),
+    "email": ("@", rf"(?:(?<![{_LOCAL}])|\G)[{_LOCAL}]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)++"),
     "ip": (r"[0-9]\.[0-9]", r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}"),
-    "card": (r"[0-9](?:[\x20-]?[0-9]){12}", r"[0-9](?:[\x20-]?[0-9])+"),
+    "card": (r"[0-9](?:[\x20-]?[0-9]){12}", r"[0-9](?:[\x20-]?[0-9])++"),
     "phone": (r"\+[0-9]", r"\+[0-9][\x20().0-9-]+[0-9]"),
 }
 KINDS = (*_FORMS, "secret")
@@ -39,21 +41,40 @@ _STRINGS = rf"(?<![{_STRING}])(?=[A-Za-z_+/=-]*+[0-9])[{_STRING}]{{12,}}"
 _ANNOUNCING = "(?i)(?:token|secret|passw|api|key|auth|credential|bearer)"
 _BEGINNINGS = r"^(?:gh[pousr]_|sk[-_]|pk[-_]|AKIA|AIza|xox[abp]-|eyJ)"
 _LEAST_CHANCE = 0.9
+#: Matches of a text whose places are added up together.
+_BLOCK = 256
 
 
 def _matches(text: Column, form: str) -> Column:
-    """Matches from left to right: `start`, `end` (code points, end exclusive), `value`, and up to 24 characters `before`."""
-    def place(gaps: Column) -> Column:
-        def add(state: Column, value: Column) -> Column:
-            gap = F.element_at(gaps, F.size(state["found"]) + 1)
-            start = state["end"] + F.length(gap)
-            end = start + F.length(value)
-            return F.struct(end.alias("end"), F.array_append(state["found"], F.struct(start.alias("start"), end.alias("end"), value.alias("value"), F.right(gap, F.lit(24)).alias("before"))).alias("found"))
+    """Matches from left to right: `start`, `end` (code points, end exclusive), `value`, and up to 24 characters `before`.
 
-        start = F.struct(F.lit(0).alias("end"), F.array().cast("array<struct<start:int,end:int,value:string,before:string>>").alias("found"))
-        return F.aggregate(F.regexp_extract_all(text, F.lit(form), F.lit(0)), start, add, lambda state: state["found"])
+    Places add up block by block, since appending to one list copies all that it holds.
+    """
+    def place(parts: Column) -> Column:
+        gaps, values = parts["gaps"], parts["values"]
+        size = F.transform(values, lambda value, at: F.length(F.get(gaps, at)) + F.length(value))
+        firsts = F.sequence(F.lit(0), F.size(values), F.lit(_BLOCK))
+
+        def add_block(ends: Column, length: Column) -> Column:
+            return F.array_append(ends, F.element_at(ends, -1) + length)
+
+        def starts(sizes: Column) -> Column:
+            lengths = F.transform(firsts, lambda first: F.aggregate(F.slice(sizes, first + 1, F.lit(_BLOCK)), F.lit(0), lambda total, one: total + one))
+            return F.aggregate(lengths, F.array(F.lit(0)), add_block)
+
+        def add(first: Column) -> Callable[[Column, Column], Column]:
+            def one(state: Column, value: Column) -> Column:
+                gap = F.get(gaps, first + F.size(state["found"]))
+                start = state["end"] + F.length(gap)
+                end = start + F.length(value)
+                return F.struct(end.alias("end"), F.array_append(state["found"], F.struct(start.alias("start"), end.alias("end"), value.alias("value"), F.right(gap, F.lit(24)).alias("before"))).alias("found"))
+            return one
+
+        nothing = F.array().cast("array<struct<start:int,end:int,value:string,before:string>>").alias("found")
+        return let(let(size, starts), lambda ends: F.flatten(F.transform(firsts, lambda first, at: F.aggregate(
+            F.slice(values, first + 1, F.lit(_BLOCK)), F.struct(F.get(ends, at).alias("end"), nothing), add(first), lambda state: state["found"]))))
 
-    return let(F.split(text, form), place)
+    return let(F.struct(F.split(text, form).alias("gaps"), F.regexp_extract_all(text, F.lit(form), F.lit(0)).alias("values")), place)
 
 
 def _digits(value: Column) -> Column:
@@ -105,7 +126,7 @@ def _candidates(text: Column) -> Column:
             _vote(value.rlike(_BEGINNINGS), F.lit(False)),
             _vote(before.rlike(_ANNOUNCING), F.lit(False)),
             _vote(assigned, spoken),
-            _vote(value.rlike(r"(?:[0-9]+[A-Za-z]+){4}"), ~value.rlike(r"[0-9][A-Za-z]+[0-9]")))
+            _vote(value.rlike(r"(?<![0-9])(?:[0-9]++[A-Za-z]++){4}"), ~value.rlike(r"[0-9][A-Za-z]+[0-9]")))
         form = F.concat_ws(
             "|", F.least(F.floor(F.log2(size)), F.lit(7)), F.floor(3 * figures / size), value.rlike("[A-Z]"), value.rlike("[_+/=-]"),
             F.when(assigned, "assigned").when(spoken, "spoken").otherwise("other"))
