@@ -39,11 +39,13 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Of documents that are near duplicates of one another, keep the one with the smallest id.
 
-    Repeated rows become one. A document without an id goes only if another row has the same text and no id either.
+    Repeated rows become one. An id that stands for several texts is as many documents, and those without an id come last.
     """
-    groups = near_duplicates.near_duplicate_groups(docs, width=5, percent=80)
-    others = groups.where("doc_id != component_id").select("doc_id").distinct()
-    return _with_columns_of(docs, docs.join(others, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]))
+    name = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("text"))
+    groups = near_duplicates.near_duplicate_groups(docs.select(name.alias("name"), "text"), document="name", width=5, percent=80)
+    others = groups.where("name != component_id").select("name.*").distinct()
+    same = F.col("doc_id").eqNullSafe(F.col("other.id")) & (F.xxhash64(docs.text) == F.col("other.text"))
+    return _with_columns_of(docs, docs.dropDuplicates(["doc_id", "text"]).join(others.alias("other"), same, "left_anti"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
