@@ -16,7 +16,8 @@ def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFr
 
     Edges with a null end say nothing and are left out; a node whose only edge leads to itself is its own root. Rounds are
     checkpointed, so the session needs a checkpoint folder. A node with very many edges costs no more than one partial
-    row per task in the aggregates, and adaptive execution splits it in the joins.
+    row per task in the aggregates, and adaptive execution splits it in the joins. These never broadcast a side: with some ten
+    joins per call, the tables built for that would crowd the driver.
     """
     given = edges.select(F.col(a).alias("a"), F.col(b).alias("b")).dropna()
     alone = given.where("a = b").select(F.col("a").alias("node"))
@@ -39,11 +40,11 @@ def _large_star(links: DataFrame) -> DataFrame:
     """Larger neighbours of a node come to point at the smallest node around it."""
     both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
     least = both.groupBy("a").agg(F.min("b").alias("least")).select(F.col("a").alias("b"), F.least("a", "least").alias("least"))
-    return links.join(least, "b").select("a", F.col("least").alias("b")).distinct()
+    return links.join(least.hint("merge"), "b").select("a", F.col("least").alias("b")).distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """A node and its smaller neighbours come to point at the smallest of them."""
     least = links.groupBy("a").agg(F.min("b").alias("least"))
-    moved = links.join(least, "a").where("b != least").select(F.col("b").alias("a"), F.col("least").alias("b"))
+    moved = links.join(least.hint("merge"), "a").where("b != least").select(F.col("b").alias("a"), F.col("least").alias("b"))
     return moved.unionByName(least.withColumnRenamed("least", "b")).distinct()
