@@ -35,6 +35,18 @@ def case_totals(silver: DataFrame) -> DataFrame:
                  F.count("NASC").alias("admissions")))
 
 
+def case_totals_by_slice(silver: DataFrame, columns: list[str]) -> DataFrame:
+    """``case_totals`` for each partition of silver by itself; ``merged_totals`` adds them up."""
+    return (silver.groupBy(*columns, *CASE_KEYS)
+            .agg(F.sum("QT_DIARIAS").cast("bigint").alias("billed_days"),
+                 F.count("NASC").alias("admissions")))
+
+
+def merged_totals(by_slice: DataFrame) -> DataFrame:
+    """Case totals over all partitions; billed days stay NULL if no admission of the case has any."""
+    return by_slice.groupBy(*CASE_KEYS).agg(F.sum("billed_days").alias("billed_days"), F.sum("admissions").alias("admissions"))
+
+
 def with_diagnosis(df: DataFrame, code: str = FLAGSHIP_DIAGNOSIS) -> DataFrame:
     """Rows whose DIAG_PRINC contains ``code`` anywhere, case-sensitively."""
     return df.where(F.col("DIAG_PRINC").contains(code))

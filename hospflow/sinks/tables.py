@@ -9,9 +9,12 @@ splitting a hot partition (a large state) across several tasks.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
+from hospflow.sinks import slices
+
 DEFAULT_FORMAT = "parquet"
 
 
@@ -39,6 +42,15 @@ def replace_partitions(df: DataFrame, path: str, partition_cols: list[str],
      .partitionBy(*partition_cols).save(path))
 
 
+def replace_slices(df: DataFrame, path: str, partition_cols: list[str], named: DataFrame) -> None:
+    """Let the partitions in ``named`` hold exactly ``df``, whose rows all lie in them; those without rows become empty.
+
+    ``named`` has the partition columns and may have ``version``, that of the table which the rows are derived from.
+    """
+    replace_partitions(df, path, partition_cols)
+    slices.record_slices(df, path, partition_cols, named)
+
+
 def overwrite(df: DataFrame, path: str, partition_cols: list[str] | None = None,
               fmt: str = DEFAULT_FORMAT, rebalance: bool = True) -> None:
     """Replace a whole table; ``rebalance=False`` when ``df`` is already laid out by ``rebalanced``."""
@@ -53,11 +65,22 @@ def read_partitioned(spark: SparkSession, path: str, schema: StructType,
 
     The explicit schema keeps partition values such as the year as text
     (inference would turn them into integers) and keeps column order stable.
+    Partitions that were replaced with nothing are left out.
     """
     reader = spark.read.format(fmt).schema(schema)
     if merge_schema:
         reader = reader.option("mergeSchema", "true")
-    return reader.load(path).select(*[f.name for f in schema.fields])
+    return slices.without_emptied(spark, path, reader.load(path).select(*[f.name for f in schema.fields]))
+
+
+def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """``read_partitioned``, or no rows while the table has never been written."""
+    try:
+        return read_partitioned(spark, path, schema)
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
+            return spark.createDataFrame([], schema)
+        raise
 
 
 def register_table(df: DataFrame, name: str, path: str, partition_cols: list[str],
