@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import glob
+import json
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from hospflow.functions.codes import age_years
 from hospflow.plans import bronze, refresh
+from hospflow.sources import readers
 from hospflow.sources.landing import LandingLake, list_landing, stat_paths
 from hospflow.streaming.ingest import load_notified
 
@@ -99,3 +103,79 @@ def test_refreshed_partition_waits_again(spark, scratch_dir):
 def test_impossible_age_becomes_null(spark):
     rows = spark.createDataFrame([(2147483600, "5"), (7, "5")], "IDADE int, COD_IDADE string")
     assert [r[0] for r in rows.select(age_years()).collect()] == [None, 107]
+
+
+def test_no_file_list_reaches_the_driver(spark, scratch_dir, monkeypatch):
+    lake, store = LandingLake(scratch_dir), bronze.BronzeStore(scratch_dir + "/bronze")
+    _put(scratch_dir, "SIH_SP_2010_0.csv", _csv(0))
+    # Files that were listed, but are gone when they are read.
+    listing = spark.range(0, 100_000, numPartitions=8).select(
+        F.concat(F.lit(FOLDER + "SIH_SP_2010_"), F.col("id"), F.lit(".csv")).alias("path"), F.lit("SIHSUS").alias("feed"),
+        F.concat(F.lit("SIH_SP_2010_"), F.col("id"), F.lit(".csv")).alias("name"), F.lit(9).cast("long").alias("length"))
+    sizes = []
+    collect = type(listing).collect
+    monkeypatch.setattr(type(listing), "collect", lambda frame: sizes.append(len(rows := collect(frame))) or rows)
+    outcome = bronze.ingest(spark, lake, store, listing=listing).groupBy("status").agg(F.count("*"), F.sum("row_count"))
+    assert sorted(map(tuple, outcome.collect())) == [("failed", 99_999, None), ("loaded", 1, 2)]
+    assert max(sizes) < 100
+
+
+def test_columns_come_from_their_record(spark, scratch_dir):
+    lake, store = LandingLake(scratch_dir), bronze.BronzeStore(scratch_dir + "/bronze")
+    _put(scratch_dir, "SIH_SP_2010_1.csv", _csv(1))
+    bronze.ingest(spark, lake, store)
+    # Made unreadable: nothing may open this file to learn the table's columns.
+    for file in glob.glob(f"{store.table('SIH')}/UF=SP/**/*.parquet", recursive=True):
+        with open(file, "wb") as damaged, open(file.replace("/part", "/.part") + ".crc", "wb"):
+            damaged.write(GARBAGE)
+    _put(scratch_dir, "SIH_AC_2011_2.csv", b"N_AIH,NEW,ANO_CMPT\n5,x,2011\n")
+    bronze.ingest(spark, lake, store)
+    rows = bronze.read_bronze(spark, store, "SIH").where("UF = 'AC'")
+    assert [(r.N_AIH, r.NEW, r.DIAG_PRINC, r.ANO_CMPT) for r in rows.collect()] == [("5", "x", None, "2011")]
+
+
+def test_tables_from_before_columns_were_recorded(spark, scratch_dir):
+    lake, store = LandingLake(scratch_dir), bronze.BronzeStore(scratch_dir + "/bronze")
+    old = spark.createDataFrame([("/a/SIH_SP_2010_0.csv", "7", "old", "SP", "2010", 1)], "_source_path string, N_AIH string, OLD string, UF string, ANO_CMPT string, batch_id long")
+    old.write.partitionBy("UF", "ANO_CMPT", "batch_id").parquet(store.table("SIH"))
+    assert bronze.read_bronze(spark, store, "SIH").count() == 1
+    spark.createDataFrame([(1, "SIHSUS", "/a/SIH_SP_2010_0.csv", 1, "SIH", "SP", "2010", "loaded", 1, None)], bronze.LEDGER_SCHEMA).write.parquet(store.ledger)
+    _put(scratch_dir, "SIH_SP_2010_1.csv", _csv(1, 1))
+    bronze.ingest(spark, lake, store)
+    rows = bronze.read_bronze(spark, store, "SIH").orderBy("batch_id").collect()
+    assert [(r.N_AIH, r.OLD, r.DIAG_PRINC, r.ANO_CMPT) for r in rows] == [("7", "old", None, "2010"), ("10", None, "C760", "2010")]
+
+
+def test_text_files_in_pieces(spark, scratch_dir, monkeypatch):
+    # Made-up rows: long and short lines, carriage returns, blank lines, quoted separators and escapes, no last line end.
+    values = [(str(i), f"é{'x' * (i * 7 % 90)}", None if i % 3 else 'a;"b"\\') for i in range(300)]
+    lines = [f'{a};{b};{"" if c is None else chr(34) + "a;" + chr(92) + chr(34) + "b" + chr(92) + chr(34) + chr(92) * 2 + chr(34)}' for a, b, c in values]
+    text = "K;V;Q\r\n" + "\r\n\n".join(lines)
+    files = [_put(scratch_dir, "SIH_SP_2010_1.csv", text.encode("latin-1")),
+             _put(scratch_dir, "SIH_SP_2010_1.json", "\n".join(json.dumps({"K": int(a), "V": b, "Q": c}, ensure_ascii=False) for a, b, c in values).encode("latin-1"))]
+    given = spark.createDataFrame([(f, scratch_dir + f, f.rsplit(".")[-1]) for f in files], "path string, physical string, extension string")
+    for piece, chunk in ((64 << 20, 1 << 20), (101, 13), (5, 64), (700, 700)):
+        monkeypatch.setattr(readers, "PIECE_BYTES", piece)
+        monkeypatch.setattr(readers, "OPENING_BYTES", piece)
+        for path in files:
+            found = []
+            size = os.path.getsize(scratch_dir + path)
+            monkeypatch.setattr(readers, "CHUNK_BYTES", chunk)
+            for start in range(0, size, piece):
+                found += [line for part in readers._lines(scratch_dir + path, start, min(size, start + piece)) for line in part]
+            with open(scratch_dir + path, encoding="latin-1", newline="") as whole:
+                assert found == whole.read().split("\n")
+    monkeypatch.setattr(readers, "PIECE_BYTES", 3000)
+    rows = readers.read_landing(spark, given)
+    assert sorted((r.K, r.V, r.Q) for r in rows.where("source_path LIKE '%csv'").fillna("").collect()) == sorted((a, b, c or "") for a, b, c in values)
+    assert sorted((r.K, r.V, r.Q) for r in rows.where("source_path LIKE '%json'").fillna("").collect()) == sorted((a, b, c or "") for a, b, c in values)
+
+
+def test_parquet_values_as_text(spark, scratch_dir):
+    frame = spark.sql("""SELECT 12.0D AS d, 1.5e20D AS big, 0.0001D AS tiny, cast(0.1 AS float) AS f, date'2010-02-03' AS day, true AS b,
+                         cast(1.50 AS decimal(9,2)) AS m, 7L AS n, array(1, 2) AS a, cast(null AS int) AS nothing, timestamp'2010-02-03 04:05:06' AS t""")
+    frame.coalesce(1).write.parquet(scratch_dir + "/made")
+    file = glob.glob(scratch_dir + "/made/*.parquet")[0]
+    row = readers.read_parquet(spark, spark.createDataFrame([("/p", file)], "path string, physical string")).first()
+    plain = frame.selectExpr(*[f"cast({c} AS string) AS {c}" for c in ("d", "big", "tiny", "f", "b", "m", "n", "nothing")]).first().asDict()
+    assert row.asDict() == {"source_path": "/p", **plain, "day": "20100203", "t": "20100203", "a": "[1, 2]"}
