@@ -6,7 +6,7 @@ import glob
 
 import pytest
 
-from hospflow.operators import cases, clean
+from hospflow.operators import cases, clean, histories
 from hospflow.plans import bronze, gold, refresh, reloads
 from hospflow.session import work_dir
 from hospflow.sinks import tables as sinks
@@ -84,3 +84,16 @@ def test_published_changes_equal_a_full_publish(spark, silver_path, scratch_dir)
 def test_totals_after_corrections(spark, request, folder):
     folder = request.getfixturevalue(folder)
     assert assert_same(reloads.case_totals_after_corrections(spark, folder), folder, reloads.CASE_TOTALS_AFTER_CORRECTIONS_SQL) > 0
+
+
+def test_sketches_follow_changed_partitions(spark, silver_path, scratch_dir):
+    def estimates(sketches):
+        return sorted(map(tuple, histories.rolling_patients(sketches).collect()))
+
+    location = f"{scratch_dir}/gold"
+    before = estimates(gold.follow_patient_sketches(spark, silver_path, location))
+    stored = refresh.read_bronze(spark, f"{scratch_dir}/bronze").where("UF = 'SP'")
+    refresh.refresh_silver(spark, stored.limit(0), stored.select("UF", "ANO_CMPT"), silver_path, f"{scratch_dir}/log")
+    after = estimates(gold.follow_patient_sketches(spark, silver_path, location))
+    assert after != before
+    assert after == estimates(histories.patient_sketches(refresh.read_silver_or_empty(spark, silver_path)))
