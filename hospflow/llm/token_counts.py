@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -20,10 +21,26 @@ from hospflow.llm.tables import schema_with
 
 #: How byte-level BPE vocabularies of this kind split a text into pieces.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: White space so long that the pattern would run out of stack.
+_LONG_SPACE = re.compile("[\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000]{10000,}")
 GROUPS = ("source", "lang", "tokenizer")
 _DELTAS = "source string, lang string, tokenizer string, documents long, tokens long, batch string"
 
 
+def number_of_tokens(encoding: tiktoken.Encoding, text: str) -> int:
+    """Tokens of a whole text.
+
+    The pattern makes one piece of white space up to its last character, which belongs to what follows. Very long white
+    space is cut off there beforehand, so the count is the same as for the text at once.
+    """
+    total, at = 0, 0
+    for space in _LONG_SPACE.finditer(text):
+        end = space.end() - (space.end() < len(text))
+        total += len(encoding.encode_ordinary(text[at : space.start()])) + len(encoding._encode_single_piece(text[space.start() : end]))
+        at = end
+    return total + len(encoding.encode_ordinary(text[at:]))
+
+
 def count_tokens(docs: DataFrame, tokenizers: dict[str, str], *, text: str = "text", keep: tuple[str, ...] = ("doc_id", "source", "lang")) -> DataFrame:
     """One row per document and tokenizer version: the columns in `keep`, `tokenizer` and `tokens`.
 
@@ -43,7 +60,7 @@ def count_tokens(docs: DataFrame, tokenizers: dict[str, str], *, text: str = "te
             for version, ranks in sent.value.items()}
         for batch in batches:
             for version, encoding in encodings.items():
-                sizes = [len(encoding.encode_ordinary(value.as_py() or "")) for value in batch.column(len(keep))]
+                sizes = [number_of_tokens(encoding, value.as_py() or "") for value in batch.column(len(keep))]
                 yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array([version] * len(sizes), pa.string()), pa.array(sizes, pa.int64())], names=[*keep, "tokenizer", "tokens"])
 
     return rows.mapInArrow(count, schema_with(rows.select(*keep), "tokenizer string, tokens long"))

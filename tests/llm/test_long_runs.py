@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import base64
 import re
 
+import tiktoken
+
 import corpus_pipeline
-from hospflow.llm import licenses, personal_data
+from hospflow.llm import licenses, personal_data, token_counts
 
 LENGTH = 300_000
 
@@ -32,3 +35,15 @@ def test_one_id_with_several_texts(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()
     assert sorted(map(tuple, kept), key=str) == sorted([(1, one), (2, two), (None, "o p q r s t u"), (3, None), (4, "")], key=str)
+
+
+def test_white_space_beyond_the_pattern(spark):
+    spaces = [" " * 20_000, "\n \t" * 7_000, "\u3000" * 12_345]
+    texts = [f"{first}{space}{last}" for space in spaces for first in ("", "one") for last in ("", "two", "!", "\x1c")] + ["a".join(spaces), " " * 1_500_000 + "end"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    found = dict(token_counts.count_tokens(docs, {"v1": token_counts.tokenizer_file()}, keep=("doc_id",)).select("doc_id", "tokens").collect())
+    with open(token_counts.tokenizer_file(), "rb") as lines:
+        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+    whole = tiktoken.Encoding("v1", pat_str=token_counts.PATTERN, special_tokens={}, mergeable_ranks=ranks)
+    assert [found[i] for i in range(len(texts) - 1)] == [len(whole.encode_ordinary(text)) for text in texts[:-1]]
+    assert found[len(texts) - 1] >= 1_500_000
