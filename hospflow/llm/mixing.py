@@ -4,8 +4,9 @@ Every document of a source should be taken target / size times. The whole part i
 pivotal method. Two documents at a time, words are moved at random from one fraction to the other until one of the two is 0
 or 1, so that the sum over both stays as it was and each keeps its expected value. The one left over goes on to the next
 document. This runs in blocks of some dozen documents in parallel; what the blocks leave over meets in new blocks, level by
-level, until each source has one fraction left. That one is rounded to the nearer side, so a
-source's total is off by half of one document at most.
+level, until each source has one fraction left. That one is rounded to the nearer side. If it belongs to a long document, the
+source is then off its target by up to half of that document; a few others, each about half as long as what is missing at
+that point, are rounded the other way to make up for it.
 
 Everything is a DataFrame operation, and random numbers come from hashes, so a repeated run takes the same documents.
 """
@@ -82,6 +83,36 @@ def _round_blocks(units: DataFrame, level: int) -> DataFrame:
     return lists.select("source", "blocks", folded.alias("out")).select("source", "blocks", "out.*")
 
 
+def _settle(rounded: DataFrame) -> DataFrame:
+    """Round a few documents of each source the other way, so that its words come as near the target as short documents allow.
+
+    Up to eight documents of every eighth of an octave in length stand by, of those rounded up and of those rounded down
+    alike, so a source has some hundred candidates however large it is. Going from long to short, each that fits into what is left of
+    the difference is turned.
+    """
+    open_part = F.col("open") & (F.col("size") > 0)
+    up = F.when(open_part, F.col("part") == 1)
+    length = F.floor(F.log2("size") * 8) * 8 + F.pmod("mark", F.lit(8))
+    taken = F.when(F.col("size") > 0, F.col("size") * (F.col("item.certain") + F.col("part"))).otherwise(0.0)
+    classes = rounded.groupBy("source", up.alias("up"), F.when(open_part, length).alias("length")).agg(
+        F.sum(taken).alias("taken"), F.max("item.target").alias("target"),
+        F.min(F.when(open_part, F.struct("mark", "size"))).alias("one"))
+    # Words that the source gains by rounding the candidate the other way.
+    gain = F.when(F.col("up"), -F.col("one.size")).otherwise(F.col("one.size"))
+    candidate = F.when(F.col("one").isNotNull(), F.struct(F.abs(gain).alias("size"), gain.alias("gain"), F.col("one.mark").alias("mark")))
+    sources = classes.groupBy("source").agg((F.max("target") - F.sum("taken")).alias("missing"), F.sort_array(F.collect_list(candidate), asc=False).alias("candidates"))
+
+    def turn(state: Column, one: Column) -> Column:
+        fits = (one["gain"] * state["left"] > 0) & (one["size"] <= F.abs(state["left"]))
+        return F.when(fits, F.struct((state["left"] - one["gain"]).alias("left"), F.array_append(state["turned"], one["mark"]).alias("turned"))).otherwise(state)
+
+    start = F.struct(F.col("missing").alias("left"), F.array().cast("array<bigint>").alias("turned"))
+    turned = sources.select(F.col("source").alias("of"), F.explode(F.aggregate("candidates", start, turn)["turned"]).alias("turned"))
+    same = (F.col("mark") == F.col("turned")) & F.col("source").eqNullSafe(F.col("of"))
+    part = F.when(F.col("turned").isNotNull(), 1 - F.col("part")).otherwise(F.col("part"))
+    return rounded.join(turned, same, "left").withColumn("part", part).drop("of", "turned")
+
+
 def plan_copies(items: DataFrame, *, weights: tuple[float, ...] = (1, 2, 3), most_copies: int = MOST_COPIES) -> DataFrame:
     """How often to take each item: rows of `item`, `source` and `size` (words) get `source_size`, `target` and `copies`.
 
@@ -96,20 +127,20 @@ def plan_copies(items: DataFrame, *, weights: tuple[float, ...] = (1, 2, 3), mos
     whole = stored(joined.select(F.xxhash64("item", "size", "turn").alias("mark"), F.struct("item", "source_size", "target", F.floor("times").alias("certain")).alias("item"), "source", F.col("size").cast("double").alias("size"), (F.col("times") - F.floor("times")).alias("part")), "mix-items")
 
     open_part = (F.col("part") > 0) & (F.col("size") > 0)
-    done = [whole.where(~open_part).select("source", "mark", "item", "size", F.lit(0.0).alias("part"))]
+    done = [whole.where(~open_part).select("source", "mark", "item", "size", F.lit(0.0).alias("part"), F.lit(False).alias("open"))]
     units, level = whole.where(open_part), 0
     while True:
         folded = stored(_round_blocks(units, level), "mix-blocks")
-        done.append(folded.select("source", F.inline("done")))
+        done.append(folded.select("source", F.inline("done"), F.lit(True).alias("open")))
         units, level = folded.select("source", "held.*"), level + 1
         if folded.where("blocks > 1").isEmpty():
             break
-    done.append(units.withColumn("part", F.when(F.col("part") >= 0.5, F.lit(1.0)).otherwise(F.lit(0.0))))
+    done.append(units.withColumn("part", F.when(F.col("part") >= 0.5, F.lit(1.0)).otherwise(F.lit(0.0))).withColumn("open", F.lit(True)))
     rounded = done[0]
     for part in done[1:]:
         rounded = rounded.unionByName(part)
     copies = F.when(F.col("size") > 0, F.col("item.certain") + F.col("part")).otherwise(F.lit(0)).cast("int")
-    return rounded.select("item.item", "source", F.col("size").cast("long").alias("size"), "item.source_size", "item.target", copies.alias("copies"))
+    return _settle(rounded).select("item.item", "source", F.col("size").cast("long").alias("size"), "item.source_size", "item.target", copies.alias("copies"))
 
 
 def mix(docs: DataFrame, *, source: str = "source", text: str = "text", weights: tuple[float, ...] = (1, 2, 3)) -> DataFrame:

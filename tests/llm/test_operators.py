@@ -230,13 +230,20 @@ def test_mix_comes_near_its_targets(spark, docs, none):
     plan = mixing.plan_copies(items.unionByName(items.limit(5)))
     sums = plan.groupBy("source").agg(F.sum(F.col("size") * F.col("copies")).alias("taken"), F.first("target").alias("target"), F.max("copies").alias("most")).collect()
     assert plan.count() == 3005 and len(sums) == 5
-    assert all(abs(row.taken - row.target) <= 150 and row.most <= 3 for row in sums)
+    assert all(abs(row.taken - row.target) <= 5 and row.most <= 3 for row in sums)
     assert sorted(map(tuple, plan.collect()), key=str) == sorted(map(tuple, mixing.plan_copies(items.unionByName(items.limit(5))).collect()), key=str)
     mixed = mixing.mix(docs)
     assert mixed.columns == docs.columns and mixed.where(word_count(F.col("text")) == 0).count() == 0
     assert mixing.mix(none).count() == 0
 
 
+def test_one_long_document_does_not_spoil_the_mix(spark):
+    items = spark.range(2000).select(F.col("id").alias("item"), F.concat(F.lit("s"), F.col("id") % 4).alias("source"), F.when(F.col("id") < 8, 5000).otherwise(F.col("id") % 90 + 1).alias("size"))
+    plan = mixing.plan_copies(items)
+    sums = plan.groupBy("source").agg(F.sum(F.col("size") * F.col("copies")).alias("taken"), F.first("target").alias("target"), F.max("copies").alias("most")).collect()
+    assert all(abs(row.taken - row.target) < 0.02 * row.target and row.most <= 3 for row in sums), sums
+
+
 def test_token_totals(spark, docs, none, scratch_dir):
     counts = token_counts.count_tokens(docs, {"v1": token_counts.tokenizer_file()})
     totals = token_counts.TokenTotals(spark, scratch_dir + "/totals")
