@@ -179,3 +179,21 @@ def test_parquet_values_as_text(spark, scratch_dir):
     row = readers.read_parquet(spark, spark.createDataFrame([("/p", file)], "path string, physical string")).first()
     plain = frame.selectExpr(*[f"cast({c} AS string) AS {c}" for c in ("d", "big", "tiny", "f", "b", "m", "n", "nothing")]).first().asDict()
     assert row.asDict() == {"source_path": "/p", **plain, "day": "20100203", "t": "20100203", "a": "[1, 2]"}
+
+
+def test_appends_follow_new_columns_not_files(spark, scratch_dir, monkeypatch):
+    lake = LandingLake(scratch_dir)
+    for day in range(1, 8):
+        # The fourth file to arrive brings a new column; one of each format.
+        name = f"SIH_SP_2010_{9 - day}.{'json' if day % 3 == 0 else 'csv'}"
+        record = {"N_AIH": str(day), "ANO_CMPT": "2010", **({"CID_MORTE": "C76"} if day in (4, 6) else {})}
+        text = json.dumps(record) if name.endswith("json") else ",".join(record) + "\n" + ",".join(record.values())
+        os.utime(scratch_dir + _put(scratch_dir, name, text.encode()), (day * 86400, day * 86400))
+    appended, append = [], bronze.sinks.append_partitioned
+    monkeypatch.setattr(bronze.sinks, "append_partitioned", lambda rows, *to: (
+        appended.append((sorted(r.N_AIH for r in rows.collect()), "CID_MORTE" in rows.columns)), append(rows, *to)))
+    files = list_landing(spark, lake).withColumn("extension", F.substring_index("name", ".", -1))
+    bronze.append_in_arrival_order(spark, lake, files, scratch_dir + "/table")
+    assert appended == [(["1", "2", "3"], False), (["4", "5", "6", "7"], True)]
+    table = spark.read.option("mergeSchema", True).parquet(scratch_dir + "/table")
+    assert {r.column_name: r.non_null for r in bronze.column_fill(table, ["N_AIH", "CID_MORTE"]).collect()} == {"N_AIH": 7, "CID_MORTE": 2}
