@@ -56,7 +56,7 @@ def case_totals_c76_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     root = work_dir(spark, "case-totals-stream")
     for _ in range(2):
-        rows = table_stream(spark, sf_dir, tables.HOSPITAL_ADMISSIONS, max_files_per_trigger=1)
+        rows = table_stream(spark, sf_dir, tables.HOSPITAL_ADMISSIONS)
         keep_case_totals_current(rows, f"{root}/changelog", f"{root}/checkpoint")
     return latest(spark, f"{root}/changelog", list(cases.CASE_KEYS), CASE_TOTALS_SCHEMA)
 

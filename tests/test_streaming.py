@@ -9,6 +9,8 @@ from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from hospflow.plans import cases
+from hospflow.sources.streams import table_stream
+from hospflow.sources.tables import HOSPITAL_COLUMNS
 from hospflow.streaming import jobs
 from hospflow.streaming.changelog import ChangelogSink, latest, run_available
 from tests.oracle import assert_same
@@ -80,3 +82,25 @@ def test_replayed_micro_batch_replaces_itself(spark, scratch_dir):
     assert sorted(tuple(r) for r in current.collect()) == [("a", 5), ("b", 2)]
     log = spark.read.parquet(f"{scratch_dir}/log")
     assert log.where(F.col("k") == "a").count() == 2
+
+
+@pytest.mark.parametrize("job, table", [(jobs.case_totals_c76_stream, "hospital_admissions")])
+def test_small_files_share_a_micro_batch(spark, scratch_dir, monkeypatch, job, table):
+    if table == "arrival_events":
+        rows = spark.createDataFrame([_event(i, i, f"/lake/landing/SIHSUS/{i}.csv") for i in range(8)])
+    else:  # made-up admissions
+        known = {"DIAG_PRINC": "C760", "QT_DIARIAS": "2", "source_path": "/lake/landing/SIHSUS/SIH_SP_2010_01.csv"}
+        rows = spark.range(8).select(*[F.lit(known.get(c)).cast("string").alias(c) for c in ("source_path", *HOSPITAL_COLUMNS)])
+    rows.repartition(4).write.parquet(f"{scratch_dir}/{table}.parquet")
+    queries = []
+    monkeypatch.setattr(jobs, "run_available", lambda *args, **kwargs: queries.append(run_available(*args, **kwargs)))
+    assert job(spark, scratch_dir).count() > 0
+    assert [sum(p.numInputRows > 0 for p in q.recentProgress) for q in queries] == [1, 0]
+
+
+def test_micro_batches_are_bounded_by_bytes(spark, scratch_dir):
+    spark.range(40).repartition(4).write.parquet(f"{scratch_dir}/arrival_events.parquet")
+    sizes = []
+    run_available(table_stream(spark, scratch_dir, "arrival_events", batch_bytes=1), f"{scratch_dir}/checkpoint", "append",
+                  sink=lambda rows, _: sizes.append(rows.count()))
+    assert len(sizes) == 4 and sum(sizes) == 40
