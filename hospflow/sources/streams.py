@@ -32,10 +32,8 @@ def stream_path(path: str) -> str:
     return path
 
 
-def table_stream(spark: SparkSession, folder: str, name: str, batch_bytes: int = BATCH_BYTES,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
+def table_stream(spark: SparkSession, folder: str, name: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """The raw table ``name`` of ``folder`` as a streaming DataFrame (schema from the files present)."""
     path = table_path(folder, name)
     schema = spark.read.parquet(path).schema
-    limit = ("maxFilesPerTrigger", max_files_per_trigger) if max_files_per_trigger else ("maxBytesPerTrigger", batch_bytes)
-    return spark.readStream.schema(schema).option(*limit).parquet(stream_path(path))
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(stream_path(path))

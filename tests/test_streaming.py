@@ -84,7 +84,8 @@ def test_replayed_micro_batch_replaces_itself(spark, scratch_dir):
     assert log.where(F.col("k") == "a").count() == 2
 
 
-@pytest.mark.parametrize("job, table", [(jobs.case_totals_c76_stream, "hospital_admissions"), (jobs.arrivals_per_feed_stream, "arrival_events"), (jobs.landing_inventory_stream, "arrival_events")])
+@pytest.mark.parametrize("job, table", [(jobs.case_totals_c76_stream, "hospital_admissions"), (jobs.arrivals_per_feed_stream, "arrival_events"),
+                                        (jobs.landing_inventory_stream, "arrival_events"), (jobs.arrival_event_dedupe, "arrival_events")])
 def test_small_files_share_a_micro_batch(spark, scratch_dir, monkeypatch, job, table):
     if table == "arrival_events":
         rows = spark.createDataFrame([_event(i, i, f"/lake/landing/SIHSUS/{i}.csv") for i in range(8)])
