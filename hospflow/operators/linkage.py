@@ -2,15 +2,19 @@
 
 Two admissions belong to the same person when they share birth date, sex
 and postal code, or birth date, sex and municipality of residence; persons
-are the connected groups under repeated linking.  The graph is never built
-pair by pair: every admission of a key is linked to the key's smallest
-admission number, which gives as many edges as memberships.  The groups then
-come from ``components.connected_components``, in rounds that grow with the
+are the connected groups under repeated linking.  Admissions that agree in
+all these columns have the same keys, so their smallest admission number
+stands for them.  Nor is the graph of these built pair by pair: each is
+linked to the smallest of its key, if that is another.  The groups then come
+from ``components.connected_components``, in rounds that grow with the
 logarithm of the longest chain.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_, or_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,12 +44,26 @@ def link_persons(admissions: DataFrame) -> DataFrame:
     ``admissions`` needs N_AIH and the link columns; rows whose N_AIH is NULL
     or empty take no part.  The session needs a checkpoint folder.
     """
-    valid = admissions.where(F.col("N_AIH").isNotNull() & (F.col("N_AIH") != ""))
-    members = memberships(valid)
+    columns = list(dict.fromkeys(c for cols in LINK_KEYS for c in cols))
+    linkable = reduce(or_, [reduce(and_, [F.col(c).isNotNull() for c in cols]) for cols in LINK_KEYS])
+    valid = (admissions.where(F.col("N_AIH").isNotNull() & (F.col("N_AIH") != ""))
+             .select("N_AIH", F.when(linkable, F.struct(*columns)).alias("alike")))
+    alike = valid.where(F.col("alike").isNotNull())
+    groups = alike.groupBy("alike").agg(F.min("N_AIH").alias("first")).checkpoint()
+    placed = (alike.join(groups, "alike").select("N_AIH", "first")
+              .unionByName(valid.where(F.col("alike").isNull()).select("N_AIH", F.col("N_AIH").alias("first"))))
+    numbers = placed.groupBy("N_AIH").agg(F.min("first").alias("first"), F.max("first").alias("last")).checkpoint()
+
+    members = memberships(groups.select(F.col("first").alias("N_AIH"), "alike.*"))
     smallest = members.groupBy("key").agg(F.min("N_AIH").alias("first"))
-    roots = connected_components(members.join(smallest, "key"), "N_AIH", "first")
-    labels = (valid.select("N_AIH").distinct().join(roots.withColumnRenamed("node", "N_AIH"), "N_AIH", "left")
-              .select("N_AIH", F.coalesce("root", "N_AIH").alias("label")).checkpoint())
+    links = members.join(smallest, "key").select("N_AIH", "first")
+    several = numbers.where("first != last")
+    if not several.isEmpty():  # numbers whose rows differ in the link columns hold their groups together
+        links = links.unionByName(placed.withColumnRenamed("first", "other").join(several, "N_AIH")
+                                  .select(F.col("other").alias("N_AIH"), "first"))
+    roots = connected_components(links.where("N_AIH != first").distinct().checkpoint(), "N_AIH", "first")
+    labels = (numbers.select("N_AIH", F.col("first").alias("node")).join(roots, "node", "left")
+              .select("N_AIH", F.coalesce("root", "node").alias("label")).checkpoint())
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("admissions"))
     return (labels.join(sizes, "label")
             .select("N_AIH", F.col("label").alias("person_id"), "admissions"))

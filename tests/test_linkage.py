@@ -43,3 +43,17 @@ def test_long_chain_and_odd_rows(spark):
     assert got["9000"] == ("9000", 1) and got["9001"] == ("9001", 1)
     assert got["9002"] == ("9002", 2) and got["9003"] == ("9002", 2)
     assert "" not in got and None not in got and len(got) == 44
+
+
+def test_only_differing_admissions_become_links(spark, monkeypatch):
+    day, given = dt.date(1950, 1, 1), []
+    found = linkage.connected_components
+    monkeypatch.setattr(linkage, "connected_components", lambda edges, a, b: given.append(edges.count()) or found(edges, a, b))
+    # Made-up admissions: 300 of one patient who moved once within a municipality, and a number that joins two patients.
+    rows = [(f"{1000 + i}", day, "1", f"cep{i % 2}", "m") for i in range(300)]
+    rows += [("2000", day, "3", "x", "a"), ("2001", day, "3", "y", "b"), ("2002", day, "3", "y", "b"), ("2002", day, "3", "x", "a"),
+             ("2002", day, "3", "z", "c"), ("2003", day, "3", "z", None), ("2003", None, "3", "z", "c")]
+    df = spark.createDataFrame(rows, "N_AIH string, NASC date, SEXO string, CEP string, MUNIC_RES string")
+    got = {r.N_AIH: (r.person_id, r.admissions) for r in linkage.link_persons(df).collect()}
+    assert got == {**{f"{1000 + i}": ("1000", 300) for i in range(300)}, **{f"{n}": ("2000", 4) for n in range(2000, 2004)}}
+    assert given[0] < 10
