@@ -197,3 +197,24 @@ def test_appends_follow_new_columns_not_files(spark, scratch_dir, monkeypatch):
     assert appended == [(["1", "2", "3"], False), (["4", "5", "6", "7"], True)]
     table = spark.read.option("mergeSchema", True).parquet(scratch_dir + "/table")
     assert {r.column_name: r.non_null for r in bronze.column_fill(table, ["N_AIH", "CID_MORTE"]).collect()} == {"N_AIH": 7, "CID_MORTE": 2}
+
+
+def test_large_loads_are_written_by_the_tasks_that_read_them(spark, scratch_dir, monkeypatch):
+    lake, store = LandingLake(scratch_dir), bronze.BronzeStore(scratch_dir + "/bronze")
+    for number in range(12):
+        _put(scratch_dir, f"SIH_{('AC', 'SP', 'RJ')[number % 3]}_2010_{number}.csv", _csv(number, 3, "2010" if number else "2009"))
+    shuffled, replace = [], bronze.sinks.replace_partitions
+    monkeypatch.setattr(bronze.sinks, "replace_partitions", lambda *a, rebalance=True, **k: shuffled.append(rebalance) or replace(*a, rebalance=rebalance, **k))
+    monkeypatch.setattr(bronze, "SHUFFLED_BYTES", 0)
+    bronze.ingest(spark, lake, store)
+    assert shuffled == [False]
+    found = bronze.partition_rows(spark, store, [("SIHSUS", "SIH")]).collect()
+    assert {(r.UF, r.ANO_CMPT): r.rows for r in found} == {("AC", "2009"): 3, ("AC", "2010"): 9, ("SP", "2010"): 12, ("RJ", "2010"): 12}
+    assert set(_settled(spark, store).values()) == {("loaded", 3)}
+
+
+def test_files_of_a_partition_are_read_together(spark):
+    files = spark.range(400).selectExpr("concat('/drop_', id % 7, '/SIH_', element_at(array('AC', 'BA', 'RJ', 'SP'), int(id % 4) + 1), '_2010_', id, '.csv') AS path", "0L AS start")
+    dealt = readers._dealt(files, F.lit(readers.PIECE_BYTES)).select(F.spark_partition_id().alias("task"), F.substring_index("path", "/", -1).substr(5, 2).alias("state"))
+    tasks = dealt.groupBy("task").agg(F.count_distinct("state").alias("states")).collect()
+    assert len(tasks) > 100 and sum(t.states for t in tasks) <= len(tasks) + 3
