@@ -69,6 +69,25 @@ def test_open_batch_is_finished_from_its_own_plan(spark, scratch_dir):
     assert bronze.read_bronze(spark, store, "SIH").count() == 6
 
 
+def test_stored_tables_of_an_open_batch_are_not_loaded_again(spark, scratch_dir):
+    lake, store = LandingLake(scratch_dir), bronze.BronzeStore(scratch_dir + "/bronze")
+    _put(scratch_dir, "SIH_SP_2010_1.csv", _csv(1))
+    changed = _put(scratch_dir, "ABC_SP_2010_2.csv", _csv(2))
+
+    def data_files(table):
+        return set(glob.glob(f"{store.table(table)}/**/*.parquet", recursive=True))
+
+    with pytest.raises(bronze.StopAfterDataWrite):
+        bronze.ingest(spark, lake, store, stop_after_data_write=True)
+    before = {table: data_files(table) for table in ("SIH", "ABC")}
+    _put(scratch_dir, changed.rsplit("/", 1)[-1], _csv(2, 3))
+    bronze.ingest(spark, lake, store)
+    assert before["SIH"] and data_files("SIH") == before["SIH"]
+    assert before["ABC"] and not data_files("ABC") & before["ABC"]
+    assert _settled(spark, store) == {"SIH_SP_2010_1.csv": ("loaded", 2), "ABC_SP_2010_2.csv": ("loaded", 3)}
+    assert bronze.read_bronze(spark, store, "ABC").count() == 3
+
+
 def test_open_batch_whose_file_is_gone(spark, scratch_dir):
     lake, store = LandingLake(scratch_dir), bronze.BronzeStore(scratch_dir + "/bronze")
     gone = stat_paths(lake, spark.createDataFrame([(_put(scratch_dir, "SIH_SP_2010_1.csv", _csv(1)),)], "path string")).collect()
